@@ -36,13 +36,25 @@ def count_order() -> tuple:
     return (F.col("count").desc(), F.col("product_id").asc())
 
 
-def _active(advertisers: DataFrame | ActiveAdvertisers) -> ActiveAdvertisers:
+class _AlreadyFiltered:
+    """Stands in for the allow-list when the logs were filtered beforehand."""
+
+    def keep(self, events: DataFrame) -> DataFrame:
+        return events
+
+    keep_before_aggregate = keep_after_aggregate = keep
+
+
+def _active(advertisers: DataFrame | ActiveAdvertisers | None):
+    """The allow-list filter; ``None`` means the logs hold only listed advertisers."""
+    if advertisers is None:
+        return _AlreadyFiltered()
     if isinstance(advertisers, ActiveAdvertisers):
         return advertisers
     return ActiveAdvertisers(advertisers)
 
 
-def daily_product_ctr(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers) -> DataFrame:
+def daily_product_ctr(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None) -> DataFrame:
     """Clicks, impressions and CTR per (date, advertiser, product), before any cut.
 
     Types are matched exactly: ``Click`` or ``impression `` count as neither,
@@ -59,7 +71,7 @@ def daily_product_ctr(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAd
 
 
 def top_ctr(
-    ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers, k: int = schemas.TOP_K
+    ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None, k: int = schemas.TOP_K
 ) -> DataFrame:
     """The k products with the highest CTR per date and active advertiser."""
     scored = daily_product_ctr(ads_views, advertiser_ids)
@@ -68,7 +80,7 @@ def top_ctr(
     )
 
 
-def product_view_counts(product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers) -> DataFrame:
+def product_view_counts(product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None) -> DataFrame:
     """Views per (date, advertiser, product) of active advertisers."""
     active = _active(advertiser_ids)
     rows = active.keep_before_aggregate(usable_view_rows(product_views.select("advertiser_id", "product_id", "date")))
@@ -77,7 +89,7 @@ def product_view_counts(product_views: DataFrame, advertiser_ids: DataFrame | Ac
 
 
 def daily_product_view_counts(
-    product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers
+    product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None
 ) -> DataFrame:
     """View counts of every product, ranked within each (date, advertiser)."""
     counts = product_view_counts(product_views, advertiser_ids)
@@ -86,7 +98,7 @@ def daily_product_view_counts(
 
 
 def top_product(
-    product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers, k: int = schemas.TOP_K
+    product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None, k: int = schemas.TOP_K
 ) -> DataFrame:
     """The k most viewed products per date and active advertiser."""
     counts = product_view_counts(product_views, advertiser_ids)
@@ -95,7 +107,7 @@ def top_product(
     )
 
 
-def event_type_counts(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers) -> DataFrame:
+def event_type_counts(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None) -> DataFrame:
     """Active advertisers' ad events per date, product and type as logged."""
     active = _active(advertiser_ids)
     rows = active.keep_before_aggregate(usable_ad_rows(ads_views.select("advertiser_id", "product_id", "type", "date")))
@@ -104,7 +116,7 @@ def event_type_counts(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAd
 
 
 def filter_active(
-    ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers
+    ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None
 ) -> tuple[DataFrame, DataFrame]:
     """Both logs restricted to listed advertisers; nothing else is checked here.
 
