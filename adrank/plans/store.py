@@ -61,6 +61,10 @@ class ModelStore:
         self.path = path.rstrip("/")
         self.model = model
         self.schema = schemas.MODEL_SCHEMAS[model]
+        # Latest action and sequence per date, read once from the log and then
+        # kept up to date by this writer; a store has a single writer.
+        self._state: dict[dt.date, str] | None = None
+        self._seq: int | None = None
 
     @property
     def data_path(self) -> str:
@@ -80,18 +84,30 @@ class ModelStore:
                 return None
             raise
 
+    def _load_state(self) -> dict[dt.date, str]:
+        if self._state is None:
+            log = self._log()
+            self._state, self._seq = {}, 0
+            if log is not None:
+                latest = log.groupBy("date").agg(
+                    F.max_by("action", "seq").alias("action"), F.max("seq").alias("seq")
+                )
+                for row in latest.collect():
+                    self._state[row.date] = row.action
+                    self._seq = max(self._seq, row.seq)
+        return self._state
+
+    def refresh_state(self) -> None:
+        """Forget the cached log state, e.g. after another writer changed the store."""
+        self._state = self._seq = None
+
     def stored_dates(self) -> list[dt.date]:
         """Dates whose latest log entry is ``loaded``, ascending.
 
         The log holds a few entries per date, so this list is small and bounded
         by the number of dates ever loaded.
         """
-        log = self._log()
-        if log is None:
-            return []
-        latest = log.groupBy("date").agg(F.max_by("action", "seq").alias("action"))
-        rows = latest.where(F.col("action") == LOADED).select("date").orderBy("date").collect()
-        return [row.date for row in rows]
+        return sorted(d for d, action in self._load_state().items() if action == LOADED)
 
     def rows(self) -> DataFrame:
         """The stored rows: only partitions of stored dates are read."""
@@ -108,23 +124,20 @@ class ModelStore:
 
     # Writing -----------------------------------------------------------------
 
-    def _next_seq(self) -> int:
-        log = self._log()
-        if log is None:
-            return 1
-        last = log.agg(F.max("seq")).first()[0]
-        return (last or 0) + 1
-
     def _append_log(self, action: str, dates: Iterable[dt.date]) -> None:
         dates = sorted(set(dates))
         if not dates:
             return
-        seq = self._next_seq()
+        state = self._load_state()
+        seq = self._seq + 1
         entries = [(seq, action, d) for d in dates]
         # One file per step, so the step becomes visible at once.
         self.spark.createDataFrame(entries, COMMIT_LOG).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
+        self._seq = seq
+        for d in dates:
+            state[d] = action
 
     def write_data(self, rows: DataFrame) -> None:
         """Write rows, replacing the partitions of their dates; not yet visible."""
