@@ -300,22 +300,29 @@ def store_model_drift(
 
 
 def approx_distinct_products(
-    ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame, rsd: float = 0.01
+    ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame, lg_config_k: int = 14
 ) -> DataFrame:
     """Estimated distinct products viewed and shown per active advertiser and date.
 
-    HyperLogLog++ sketches merge map-side, so a hot advertiser-day costs one
-    small sketch per task; with a 1% relative standard deviation the
-    estimates stay well inside 5%, and a log without rows for the day gives 0.
+    HyperLogLog sketches (2^14 buckets, about 0.8% relative standard error)
+    merge map-side, so a hot advertiser-day costs one small sketch per task.
+    Small groups stay in the sketch's exact list mode, so a handful of
+    products is counted exactly rather than within a bucket collision, and a
+    log without rows for the day gives 0.
     """
     active = ActiveAdvertisers(advertiser_ids)
     rows = _used_rows(ads_views, product_views, active)
     is_ads = F.col("source") == F.lit("ads_views")
-    estimates = rows.groupBy(*schemas.LIST_KEY).agg(
-        F.approx_count_distinct(F.when(~is_ads, F.col("product_id")), rsd).cast("double").alias("viewed_estimate"),
-        F.approx_count_distinct(F.when(is_ads, F.col("product_id")), rsd).cast("double").alias("shown_estimate"),
+    sketches = rows.groupBy(*schemas.LIST_KEY).agg(
+        F.hll_sketch_agg(F.when(~is_ads, F.col("product_id")), lg_config_k).alias("viewed"),
+        F.hll_sketch_agg(F.when(is_ads, F.col("product_id")), lg_config_k).alias("shown"),
+    )
+    sketches = active.keep_after_aggregate(sketches)
+    return sketches.select(
+        *schemas.LIST_KEY,
+        F.round(F.hll_sketch_estimate("viewed")).cast("double").alias("viewed_estimate"),
+        F.round(F.hll_sketch_estimate("shown")).cast("double").alias("shown_estimate"),
     )
-    return active.keep_after_aggregate(estimates)
 
 
 def approx_top_product(

@@ -21,7 +21,7 @@ ID_STEP = 1_299_709
 CLICK_SHARE = 0.01
 
 
-def draw(seed: int, field: str, *keys: Column) -> Column:
+def draw(seed: int | str, field: str, *keys: Column) -> Column:
     """A uniform non-negative 63-bit integer for (seed, field, keys)."""
     return F.abs(F.xxhash64(F.lit(seed), F.lit(field), *keys)) % F.lit(2**62)
 
@@ -72,18 +72,21 @@ def _events(
     first_date: dt.date,
     days: int,
     partitions: int | None,
+    log: str,
 ) -> DataFrame:
+    """Rows of one log; draws are salted with the log's name, ids use the catalogue seed."""
+    salt = f"{seed}/{log}"
     numbered = number_advertisers(advertisers)
     n = numbered.select(F.count(F.lit(1))).scalar()
     ids = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(0, rows)
-    events = ids.withColumn("adv_index", draw(seed, "advertiser", F.col("id")) % n)
+    events = ids.withColumn("adv_index", draw(salt, "advertiser", F.col("id")) % n)
     # The numbered list is broadcast only when small; otherwise this is a
     # shuffle join on a uniformly drawn index, which has no hot key.
     events = events.join(numbered, "adv_index")
-    product_index = draw(seed, "product", F.col("id")) % F.lit(catalog_size)
-    day = draw(seed, "date", F.col("id")) % F.lit(days)
+    product_index = draw(salt, "product", F.col("id")) % F.lit(catalog_size)
+    day = draw(salt, "date", F.col("id")) % F.lit(days)
     date = F.date_add(F.lit(first_date), day.cast("int"))
-    second = draw(seed, "second", F.col("id")) % F.lit(86_400)
+    second = draw(salt, "second", F.col("id")) % F.lit(86_400)
     logged_at = date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), second.cast("decimal(18,6)"))
     return events.select(
         "id",
@@ -105,7 +108,7 @@ def generate_product_views(
     partitions: int | None = None,
 ) -> DataFrame:
     """A product-view log: uniform over advertiser, own product and date."""
-    events = _events(spark, advertisers, rows, seed, catalog_size, first_date, days, partitions)
+    events = _events(spark, advertisers, rows, seed, catalog_size, first_date, days, partitions, "views")
     return events.select("advertiser_id", "product_id", "date", "logged_at")
 
 
@@ -121,8 +124,8 @@ def generate_ads_views(
     partitions: int | None = None,
 ) -> DataFrame:
     """An ad-event log drawn like the view log, with clicks at ``click_share``."""
-    events = _events(spark, advertisers, rows, seed + 1, catalog_size, first_date, days, partitions)
-    is_click = (draw(seed, "type", F.col("id")) % F.lit(1_000_000)) < F.lit(int(click_share * 1_000_000))
+    events = _events(spark, advertisers, rows, seed, catalog_size, first_date, days, partitions, "ads")
+    is_click = (draw(f"{seed}/ads", "type", F.col("id")) % F.lit(1_000_000)) < F.lit(int(click_share * 1_000_000))
     return events.select(
         "advertiser_id",
         "product_id",
