@@ -1,28 +1,31 @@
 """Model stores: date-partitioned rankings with rolling retention.
 
-A store lives in one folder:
+A store lives in one folder and is append-only:
 
-``data/date=YYYY-MM-DD/``
-    The rows of each loaded date, written with dynamic partition overwrite,
-    so rewriting a date replaces exactly that date.
+``data/date=YYYY-MM-DD/run=<token>/``
+    The rows of one date as written by one write; every write uses a fresh
+    run token, so it never touches files of another write.
 ``commits/``
-    An append-only log of what is visible: one row per date and step, with
-    the action ``loaded`` (the date's rows are complete), ``expired`` or
-    ``cleared``. A date is stored when its latest entry is ``loaded``.
+    A log of what is visible: one row per date and step, with the action
+    ``loaded`` (that run's rows of the date are complete), ``expired`` or
+    ``cleared``. A date is stored when its latest entry is ``loaded``, and
+    its rows are those of the run named there.
 
 The log is what makes the store safe to rerun. Data is written first and the
 log entry for its dates is appended afterwards in one small file, so a date
 becomes visible all at once and the load mark (the greatest stored date)
 never passes a date that was not fully written. A run stopped part-way leaves
-at most invisible partitions, which the rerun rewrites whole. Expiry only
-appends log entries: reads prune expired partitions, and their files are left
-for the storage's own lifecycle rules, so a run never deletes files it did not
-create.
+at most uncommitted run folders, which no reader sees. Expiry and
+replacement only append log entries; reads prune every partition that is not
+visible, and superseded files are left for the storage's own lifecycle
+rules, so a run never deletes or overwrites files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -31,7 +34,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from adrank import schemas
-from adrank.session import ensure_checkpoint_dir
 from adrank.sources.tables import empty, with_columns_of
 
 LOADED = "loaded"
@@ -43,9 +45,13 @@ COMMIT_LOG = StructType(
         StructField("seq", LongType()),
         StructField("action", StringType()),
         StructField("date", DateType()),
+        StructField("run", StringType()),
     ]
 )
 
+# Folder name of a date partition, as Spark writes it.
+_DATE_DIR = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/")
+
 
 def _as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
@@ -63,7 +69,7 @@ class ModelStore:
         self.schema = schemas.MODEL_SCHEMAS[model]
         # Latest action and sequence per date, read once from the log and then
         # kept up to date by this writer; a store has a single writer.
-        self._state: dict[dt.date, str] | None = None
+        self._state: dict[dt.date, tuple[str, str | None]] | None = None
         self._seq: int | None = None
 
     @property
@@ -84,16 +90,16 @@ class ModelStore:
                 return None
             raise
 
-    def _load_state(self) -> dict[dt.date, str]:
+    def _load_state(self) -> dict[dt.date, tuple[str, str | None]]:
         if self._state is None:
             log = self._log()
             self._state, self._seq = {}, 0
             if log is not None:
                 latest = log.groupBy("date").agg(
-                    F.max_by("action", "seq").alias("action"), F.max("seq").alias("seq")
+                    F.max_by(F.struct("action", "run"), "seq").alias("last"), F.max("seq").alias("seq")
                 )
                 for row in latest.collect():
-                    self._state[row.date] = row.action
+                    self._state[row.date] = (row["last"]["action"], row["last"]["run"])
                     self._seq = max(self._seq, row.seq)
         return self._state
 
@@ -107,15 +113,20 @@ class ModelStore:
         The log holds a few entries per date, so this list is small and bounded
         by the number of dates ever loaded.
         """
-        return sorted(d for d, action in self._load_state().items() if action == LOADED)
+        return sorted(d for d, (action, _) in self._load_state().items() if action == LOADED)
 
     def rows(self) -> DataFrame:
-        """The stored rows: only partitions of stored dates are read."""
-        dates = self.stored_dates()
-        if not dates:
+        """The stored rows: only the visible run's partition of each stored date is read."""
+        visible = {d: run for d, (action, run) in self._load_state().items() if action == LOADED}
+        if not visible:
             return empty(self.spark, self.schema)
-        data = self.spark.read.schema(self.schema).parquet(self.data_path)
-        return data.where(F.col("date").isin(dates)).select(*self.schema.fieldNames())
+        data_schema = StructType([*self.schema.fields, StructField("run", StringType())])
+        data = self.spark.read.schema(data_schema).parquet(self.data_path)
+        # A predicate on partition columns only, so Spark prunes to these folders.
+        wanted = F.lit(False)
+        for d, run in visible.items():
+            wanted = wanted | ((F.col("date") == F.lit(d)) & (F.col("run") == F.lit(run)))
+        return data.where(wanted).select(*self.schema.fieldNames())
 
     def mark(self, floor: dt.date | str = schemas.FLOOR) -> dt.date:
         """The greatest stored date, or ``floor`` when the store is empty."""
@@ -124,48 +135,54 @@ class ModelStore:
 
     # Writing -----------------------------------------------------------------
 
-    def _append_log(self, action: str, dates: Iterable[dt.date]) -> None:
+    def _append_log(self, action: str, dates: Iterable[dt.date], run: str | None = None) -> None:
         dates = sorted(set(dates))
         if not dates:
             return
         state = self._load_state()
         seq = self._seq + 1
-        entries = [(seq, action, d) for d in dates]
+        entries = [(seq, action, d, run) for d in dates]
         # One file per step, so the step becomes visible at once.
         self.spark.createDataFrame(entries, COMMIT_LOG).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
         self._seq = seq
         for d in dates:
-            state[d] = action
+            state[d] = (action, run)
 
-    def write_data(self, rows: DataFrame) -> None:
-        """Write rows, replacing the partitions of their dates; not yet visible."""
+    def write_data(self, rows: DataFrame) -> tuple[str, list[dt.date]]:
+        """Write rows under a fresh run token; returns the token and the dates written.
+
+        Nothing becomes visible until :meth:`commit`. The dates come from
+        listing the run's own folders, so the rows are computed only once.
+        """
+        run = uuid.uuid4().hex
         (
-            rows.select(*self.schema.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
+            rows.select(*self.schema.fieldNames(), F.lit(run).alias("run"))
+            .write.mode("append")
+            .partitionBy("date", "run")
             .parquet(self.data_path)
         )
-
-    def commit(self, dates: Iterable[dt.date]) -> None:
-        """Make fully written dates visible."""
-        self._append_log(LOADED, dates)
+        try:
+            written = (
+                self.spark.read.option("basePath", self.data_path)
+                .parquet(f"{self.data_path}/date=*/run={run}")
+                .inputFiles()
+            )
+        except AnalysisException:
+            written = []
+        dates = sorted({dt.date.fromisoformat(m.group(1)) for f in written if (m := _DATE_DIR.search(f))})
+        return run, dates
+
+    def commit(self, run: str, dates: Iterable[dt.date]) -> None:
+        """Make a run's fully written dates visible."""
+        self._append_log(LOADED, dates, run)
 
     def put(self, rows: DataFrame) -> list[dt.date]:
-        """Write rows and make their dates visible; returns the dates written.
-
-        The rows are checkpointed first, so the dates and the write come from
-        one computation and the lineage back to the logs is cut.
-        """
-        ensure_checkpoint_dir(self.spark)
-        rows = rows.select(*self.schema.fieldNames()).checkpoint()
-        dates = [r.date for r in rows.select("date").distinct().collect()]
-        if dates:
-            self.write_data(rows)
-            self.commit(dates)
-        return sorted(dates)
+        """Write rows and make their dates visible; returns the dates written."""
+        run, dates = self.write_data(rows)
+        self.commit(run, dates)
+        return dates
 
     def expire_through(self, cutoff: dt.date) -> list[dt.date]:
         """Remove stored dates on or before ``cutoff``; returns them."""
