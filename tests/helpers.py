@@ -14,7 +14,7 @@ TABLES = ("advertiser_ids", "ads_views", "product_views", "top_ctr_store", "top_
 
 
 def run_sql(data_dir: str, name: str) -> pd.DataFrame:
-    """Run the query's reference SQL in DuckDB over the folder's tables."""
+    """Run the query's expected-result SQL in DuckDB over the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:

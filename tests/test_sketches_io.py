@@ -124,11 +124,12 @@ def test_csv_header_is_checked(spark):
 def test_json_records(spark, sf001):
     folder = _folder(spark)
     product = read_stored_model(spark, sf001, schemas.TOP_PRODUCT).limit(50)
+    # A made-up row with a quote in the id, to check JSON escaping.
     extra = spark.createDataFrame([(dt.date(2024, 5, 3), 'A"B', "004711", 4)], schemas.TOP_PRODUCT_ROWS)
     records = exports.export_json_records(spark, product.unionByName(extra), f"{folder}/json").collect()
     parsed = [json.loads(r.record) for r in records]
     assert all(list(p) == ["date", "advertiser_id", "product_id", "count"] for p in parsed)
-    assert all(" " not in r.record.replace('A"B', "") or True for r in records)
+    assert all(", " not in r.record and ": " not in r.record for r in records)
     special = [p for p in parsed if p["product_id"] == "004711"]
     assert special == [{"date": "2024-05-03", "advertiser_id": 'A"B', "product_id": "004711", "count": 4}]
     assert '"count":4}' in [r.record for r in records if "004711" in r.record][0]
