@@ -270,16 +270,22 @@ def store_model_drift(
 ) -> DataFrame:
     """For stored dates, compare each stored list with what the logs give now."""
     active = ActiveAdvertisers(advertiser_ids)
+
+    def on_dates(log: DataFrame, dates: DataFrame) -> DataFrame:
+        # Only the stored dates are ranked: the store holds a handful of
+        # dates, so their list is broadcast and filters the raw rows.
+        keyed = log.withColumn("_day", parse_event_date("date"))
+        return keyed.join(F.broadcast(dates.withColumnRenamed("date", "_day")), "_day", "left_semi").drop("_day")
+
     parts = []
-    for model, stored, computed in (
-        (schemas.TOP_CTR, top_ctr_rows, models.top_ctr(ads_views, active, k)),
-        (schemas.TOP_PRODUCT, top_product_rows, models.top_product(product_views, active, k)),
+    for model, stored, log in (
+        (schemas.TOP_CTR, top_ctr_rows, ads_views),
+        (schemas.TOP_PRODUCT, top_product_rows, product_views),
     ):
         stored = stored.select("date", "advertiser_id", "product_id")
         stored_dates = stored.select("date").distinct()
-        computed = computed.join(F.broadcast(stored_dates), "date", "left_semi").select(
-            "date", "advertiser_id", "product_id"
-        )
+        ranked = models.top_ctr if model == schemas.TOP_CTR else models.top_product
+        computed = ranked(on_dates(log, stored_dates), active, k).select("date", "advertiser_id", "product_id")
         parts.append(
             stored.select(F.lit(model).alias("model"), "*", F.lit(True).alias("stored"), F.lit(False).alias("computed"))
         )
