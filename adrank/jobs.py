@@ -170,7 +170,6 @@ def replay_daily_loads(
         product_store,
         first,
         last,
-        f"{folder}/summary",
         f"{folder}/staging",
     )
 

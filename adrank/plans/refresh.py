@@ -20,7 +20,7 @@ from adrank import schemas
 from adrank.functions import parse_event_date
 from adrank.operators import ActiveAdvertisers
 from adrank.plans import models
-from adrank.plans.store import ModelStore, incremental_load, stored_rows
+from adrank.plans.store import ModelStore, advance, incremental_load, stored_rows, visible_runs
 from adrank.sources.tables import LogTables, read_table
 
 
@@ -120,7 +120,6 @@ def replay_daily_loads(
     top_product_store: ModelStore,
     first: dt.date | str,
     last: dt.date | str,
-    summary_path: str,
     staging_folder: str,
     floor: dt.date | str = schemas.FLOOR,
     retention_days: int = schemas.RETENTION_DAYS,
@@ -128,10 +127,12 @@ def replay_daily_loads(
 ) -> DataFrame:
     """Run the daily load for each day from ``first`` to ``last`` and report the stores.
 
-    Both rankings are computed once for the whole range (the logs do not
-    change during a replay) and checkpointed; each day then only loads and
-    expires. After each run the per-date row counts of both stores are
-    appended to ``summary_path``, which is read back as the result.
+    The logs do not change during a replay, so both rankings are computed and
+    written once, for every date any of the runs could load; each day's run
+    then only commits its dates and expires old ones in the store's log,
+    exactly as a daily load would. The per-day contents are counted at the
+    end in one job: the rows of each visible (date, run) partition, joined
+    with the small table of which partition was visible after which day.
     """
     first, last = _as_date(first), _as_date(last)
     # A store that empties during the replay falls back to the floor.
@@ -139,20 +140,29 @@ def replay_daily_loads(
     staged = stage_filtered_logs(
         spark, logs, staging_folder, after=low, through=last - dt.timedelta(days=1)
     )
-    ctr_rows = models.top_ctr(staged.ads_views, None, k).checkpoint()
-    product_rows = models.top_product(staged.product_views, None, k).checkpoint()
-    day = first
-    while day <= last:
-        incremental_load(top_ctr_store, ctr_rows, day, floor, retention_days)
-        incremental_load(top_product_store, product_rows, day, floor, retention_days)
-        summary = (
-            stored_rows(top_ctr_store.rows(), top_product_store.rows())
-            .groupBy("model", "date")
+    written = {
+        schemas.TOP_CTR: top_ctr_store.write_data(models.top_ctr(staged.ads_views, None, k)),
+        schemas.TOP_PRODUCT: top_product_store.write_data(models.top_product(staged.product_views, None, k)),
+    }
+    stores = {schemas.TOP_CTR: top_ctr_store, schemas.TOP_PRODUCT: top_product_store}
+    visible = []
+    for model, store in stores.items():
+        run, dates = written[model]
+        with store.batched_steps():
+            day = first
+            while day <= last:
+                advance(store, run, dates, day, floor, retention_days)
+                visible.extend((day, model, d, r) for d, r in visible_runs(store).items())
+                day += dt.timedelta(days=1)
+    after_each = spark.createDataFrame(visible, "as_of date, model string, date date, run string")
+    counts = None
+    for model, store in stores.items():
+        per_run = (
+            spark.read.schema("date date, run string, advertiser_id string")
+            .parquet(store.data_path)
+            .groupBy("date", "run")
             .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(day).alias("as_of"), "model", "date", "rows")
+            .withColumn("model", F.lit(model))
         )
-        summary.write.mode("append").parquet(summary_path)
-        day += dt.timedelta(days=1)
-    return spark.read.schema(
-        "as_of date, model string, date date, rows bigint"
-    ).parquet(summary_path)
+        counts = per_run if counts is None else counts.unionByName(per_run)
+    return after_each.join(counts, ["model", "date", "run"], "inner").select("as_of", "model", "date", "rows")

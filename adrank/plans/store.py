@@ -27,6 +27,7 @@ import datetime as dt
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,7 @@ class ModelStore:
         # kept up to date by this writer; a store has a single writer.
         self._state: dict[dt.date, tuple[str, str | None]] | None = None
         self._seq: int | None = None
+        self._buffer: list[tuple] | None = None
 
     @property
     def data_path(self) -> str:
@@ -142,14 +144,40 @@ class ModelStore:
         state = self._load_state()
         seq = self._seq + 1
         entries = [(seq, action, d, run) for d in dates]
-        # One file per step, so the step becomes visible at once.
-        self.spark.createDataFrame(entries, COMMIT_LOG).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
+        if self._buffer is not None:
+            self._buffer.extend(entries)
+        else:
+            self._write_log(entries)
         self._seq = seq
         for d in dates:
             state[d] = (action, run)
 
+    def _write_log(self, entries: list[tuple]) -> None:
+        # One file per write, so everything in it becomes visible at once.
+        self.spark.createDataFrame(entries, COMMIT_LOG).coalesce(1).write.mode("append").parquet(
+            self.log_path
+        )
+
+    @contextmanager
+    def batched_steps(self):
+        """Record several steps and write them to the log as one file at the end.
+
+        The steps become visible together, as one step would; if the block
+        raises, none of them is recorded.
+        """
+        self._load_state()
+        saved_state, saved_seq = dict(self._state), self._seq
+        self._buffer = []
+        try:
+            yield self
+            if self._buffer:
+                self._write_log(self._buffer)
+        except BaseException:
+            self._state, self._seq = saved_state, saved_seq
+            raise
+        finally:
+            self._buffer = None
+
     def write_data(self, rows: DataFrame) -> tuple[str, list[dt.date]]:
         """Write rows under a fresh run token; returns the token and the dates written.
 
@@ -222,11 +250,38 @@ def incremental_load(
     yesterday = as_of - dt.timedelta(days=1)
     mark = store.mark(floor)
     new_rows = computed.where((F.col("date") > F.lit(mark)) & (F.col("date") <= F.lit(yesterday)))
-    store.put(new_rows)
-    store.expire_through(yesterday - dt.timedelta(days=retention_days))
+    run, dates = store.write_data(new_rows)
+    # The append and the expiry are recorded together, after the data is written.
+    with store.batched_steps():
+        store.commit(run, dates)
+        store.expire_through(yesterday - dt.timedelta(days=retention_days))
     return store.rows()
 
 
+def advance(
+    store: ModelStore,
+    run: str,
+    written: Iterable[dt.date],
+    as_of: dt.date | str,
+    floor: dt.date | str = schemas.FLOOR,
+    retention_days: int = schemas.RETENTION_DAYS,
+) -> None:
+    """One daily load from rows already written under ``run``, as log steps only.
+
+    Equivalent to :func:`incremental_load` when ``run`` holds the computed
+    rows of every date the load could select.
+    """
+    yesterday = _as_date(as_of) - dt.timedelta(days=1)
+    mark = store.mark(floor)
+    store.commit(run, [d for d in written if mark < d <= yesterday])
+    store.expire_through(yesterday - dt.timedelta(days=retention_days))
+
+
+def visible_runs(store: ModelStore) -> dict[dt.date, str]:
+    """The run whose rows are visible for each stored date."""
+    return {d: run for d, (action, run) in store._load_state().items() if action == LOADED}
+
+
 def seed_store(store: ModelStore, snapshot: DataFrame) -> ModelStore:
     """Load a snapshot of stored rankings (e.g. a shipped table) into an empty store."""
     store.put(snapshot)

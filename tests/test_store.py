@@ -105,3 +105,13 @@ def test_failed_write_raises_before_expiry(spark, computed):
     with pytest.raises(Exception):
         incremental_load(store, broken, day(5, 20))
     assert stored(store.rows()) == span(day(5, 3), day(5, 9))
+
+
+def test_replay_ends_as_one_refresh(spark, sf001):
+    from adrank import jobs
+
+    replay = jobs.replay_daily_loads(spark, sf001, "2024-05-04", "2024-05-08").toPandas()
+    last = replay[replay.as_of == day(5, 8)].set_index(["model", "date"])["rows"].to_dict()
+    once = jobs.daily_refresh(spark, sf001, "2024-05-08").groupBy("model", "date").count().toPandas()
+    assert last == once.set_index(["model", "date"])["count"].to_dict()
+    assert set(replay.as_of) == set(span(day(5, 4), day(5, 8)))
