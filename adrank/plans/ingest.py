@@ -49,9 +49,12 @@ def write_ingested(valid: DataFrame, quarantined: DataFrame, table_path: str, qu
         (valid, table_path, "date"),
         (quarantined, quarantine_path, QUARANTINE_REASON),
     ):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            partition
-        ).parquet(path)
+        # Rebalancing on the partition column lets adaptive execution size the
+        # write tasks: a big date is split over several files, small ones are
+        # merged, instead of every scan task writing a file per date it holds.
+        df.hint("rebalance", partition).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(partition).parquet(path)
 
 
 def ingest_log(

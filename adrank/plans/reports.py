@@ -199,25 +199,31 @@ def cut_tie_report(
 
     ``cut_ctr`` is the k-th candidate's CTR; ``tied`` counts candidates with
     that CTR (null equals null) and ``kept_tied`` those of them inside the list.
+
+    No group is gathered in one task: the k-th value comes from the
+    group-limited ranking (at most k rows per group cross the shuffle), and
+    tie counts from an aggregate per (date, advertiser, CTR value), which
+    collapses a large tie before anything is joined.
     """
     scored = models.daily_product_ctr(ads_views, advertiser_ids)
-    ranked = rank_within(scored, schemas.LIST_KEY, models.ctr_order(), "position")
-    groups = ranked.groupBy(*schemas.LIST_KEY).agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.max(F.when(F.col("position") == k, F.struct("ctr"))).alias("cut"),
-    )
-    groups = groups.where(F.col("candidates") > k).select(
-        *schemas.LIST_KEY, "candidates", F.col("cut.ctr").alias("cut_ctr")
-    )
-    tied = ranked.join(groups, list(schemas.LIST_KEY), "inner").where(
-        F.col("ctr").eqNullSafe(F.col("cut_ctr"))
+    per_value = scored.groupBy(*schemas.LIST_KEY, "ctr").agg(F.count(F.lit(1)).alias("n"))
+    candidates = per_value.groupBy(*schemas.LIST_KEY).agg(F.sum("n").cast("long").alias("candidates"))
+    top = rank_within(scored, schemas.LIST_KEY, models.ctr_order(), "position").where(
+        F.col("position") <= F.lit(int(k))
     )
-    counts = tied.groupBy(*schemas.LIST_KEY).agg(
-        F.count(F.lit(1)).alias("tied"),
-        F.count_if(F.col("position") <= k).cast("long").alias("kept_tied"),
+    cut = top.where(F.col("position") == F.lit(int(k))).select(*schemas.LIST_KEY, F.col("ctr").alias("cut_ctr"))
+    groups = cut.join(candidates, list(schemas.LIST_KEY), "inner").where(F.col("candidates") > k)
+    tied = groups.join(
+        per_value.withColumnRenamed("ctr", "value"), list(schemas.LIST_KEY), "inner"
+    ).where(F.col("value").eqNullSafe(F.col("cut_ctr")))
+    kept = (
+        top.join(cut, list(schemas.LIST_KEY), "inner")
+        .where(F.col("ctr").eqNullSafe(F.col("cut_ctr")))
+        .groupBy(*schemas.LIST_KEY)
+        .agg(F.count(F.lit(1)).alias("kept_tied"))
     )
-    return groups.join(counts, list(schemas.LIST_KEY), "inner").select(
-        *schemas.LIST_KEY, "candidates", "cut_ctr", "tied", "kept_tied"
+    return tied.join(kept, list(schemas.LIST_KEY), "inner").select(
+        *schemas.LIST_KEY, "candidates", "cut_ctr", F.col("n").alias("tied"), "kept_tied"
     )
 
 

@@ -187,6 +187,7 @@ class ModelStore:
         run = uuid.uuid4().hex
         (
             rows.select(*self.schema.fieldNames(), F.lit(run).alias("run"))
+            .hint("rebalance", "date")
             .write.mode("append")
             .partitionBy("date", "run")
             .parquet(self.data_path)

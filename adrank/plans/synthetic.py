@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from adrank.session import ensure_checkpoint_dir
+
 ID_SPACE = 36**6  # six characters from a-z and 0-9
 # Multiplier of the id bijection; coprime with 36 (odd and not a multiple of 3).
 ID_STEP = 1_299_709
@@ -52,6 +54,7 @@ def number_advertisers(advertisers: DataFrame) -> DataFrame:
     local = distinct.withColumn("part", F.spark_partition_id()).withColumn(
         "local", F.row_number().over(Window.partitionBy("part").orderBy("advertiser_id")) - 1
     )
+    ensure_checkpoint_dir(advertisers.sparkSession)
     local = local.checkpoint()
     sizes = local.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
     offsets = sizes.select(

@@ -33,6 +33,7 @@ from adrank.functions import ctr, run_instant
 from adrank.operators import ActiveAdvertisers, top_k_per_group, usable_ad_rows, usable_view_rows
 from adrank.plans import models
 from adrank.plans.store import ModelStore
+from adrank.session import ensure_checkpoint_dir
 
 
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
@@ -59,6 +60,7 @@ class DailyRanking:
         self.folder = folder.rstrip("/")
         self.k = k
         self.on_close = on_close
+        ensure_checkpoint_dir(spark)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
