@@ -13,13 +13,16 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "adrank" / "plans"
 TABLES = ("advertiser_ids", "ads_views", "product_views", "top_ctr_store", "top_product_store")
 
 
-def run_sql(data_dir: str, name: str) -> pd.DataFrame:
+def run_sql(data_dir: str, name: str, replace: dict[str, str] | None = None) -> pd.DataFrame:
     """Run the query's expected-result SQL in DuckDB over the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-    return con.execute((SQL_DIR / f"{name}.sql").read_text()).df()
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    for old, new in (replace or {}).items():
+        text = text.replace(old, new)
+    return con.execute(text).df()
 
 
 def _cell(value) -> str:
