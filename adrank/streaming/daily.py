@@ -7,13 +7,14 @@ The stream's progress is the greatest ``logged_at`` seen, over all rows.
 Each micro-batch (``foreachBatch``):
 
 1. splits the batch's usable, active rows into on-time and late rows;
-2. writes the on-time rows' partial counts per (date, advertiser, product),
-   the late rows, the dates it touched and its greatest ``logged_at``, all
-   partitioned by batch id, so a replayed batch overwrites its own output;
+2. writes the on-time rows' partial counts per (date, advertiser, product)
+   and the late rows, partitioned by batch id, so a replayed batch
+   overwrites its own output;
 3. finds dates whose run instant is at or before the progress and that were
    not emitted yet, sums their partial counts over all batches (reading only
-   those dates), ranks them, writes them partitioned by date and records
-   them as emitted.
+   those dates), ranks them and writes them partitioned by date;
+4. writes a small record of the batch: its greatest ``logged_at``, the dates
+   it counted and the dates it emitted.
 
 State is the partial-count table, which is small next to the logs, and the
 work per batch is proportional to the batch plus the dates that close in it.
@@ -36,6 +37,16 @@ from adrank.plans.store import ModelStore
 from adrank.session import ensure_checkpoint_dir
 
 
+# One record per micro-batch: its greatest logged_at, the dates it counted
+# and the dates it emitted.
+BATCH_RECORD = "batch_id long, seen timestamp_ntz, touched array<date>, emitted array<date>"
+
+
+def close_of(date: dt.date, hour: int = schemas.RUN_HOUR) -> dt.datetime:
+    """When the daily run for ``date`` starts, as a Python value."""
+    return dt.datetime.combine(date + dt.timedelta(days=1), dt.time(hour))
+
+
 def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
@@ -105,35 +116,56 @@ class DailyRanking:
                 return None
             raise
 
+    def _history(self) -> tuple[dt.datetime | None, set[dt.date], set[dt.date]]:
+        """Progress so far, dates with counts, and dates already emitted.
+
+        One small record per batch, so this is bounded by the batches run.
+        """
+        records = self._read("batches", BATCH_RECORD)
+        seen, touched, emitted = None, set(), set()
+        if records is None:
+            return seen, touched, emitted
+        for row in records.collect():
+            if row.seen is not None:
+                seen = row.seen if seen is None else max(seen, row.seen)
+            touched.update(row.touched or [])
+            emitted.update(row.emitted or [])
+        return seen, touched, emitted
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
-        _overwrite(batch.agg(F.max("logged_at").alias("seen")).select("seen", stamp), self.path("progress"), "batch_id")
-
-        rows = self._usable(batch)
-        run = run_instant("date")
-        _overwrite(rows.where(F.col("logged_at") >= run).select("*", stamp), self.path("late"), "batch_id")
-        on_time = rows.where(F.col("logged_at") < run)
-        counts = self._partial_counts(on_time).checkpoint()
-        _overwrite(counts.select("*", stamp), self.path("counts"), "date", "batch_id")
-        _overwrite(counts.select("date").distinct().select("date", stamp), self.path("dates"), "batch_id")
-        self._emit_closed(batch_id)
-
-    def _emit_closed(self, batch_id: int) -> None:
-        progress = self._read("progress", "seen timestamp_ntz, batch_id long")
-        dates = self._read("dates", "date date, batch_id long")
-        if progress is None or dates is None:
-            return
-        seen = progress.agg(F.max("seen")).first()[0]
-        if seen is None:
-            return
-        emitted = self._read("emitted", "date date, batch_id long")
-        pending = dates.select("date").distinct().where(run_instant("date") <= F.lit(seen))
-        if emitted is not None:
-            pending = pending.join(emitted.select("date"), "date", "left_anti")
-        closing = sorted(r.date for r in pending.collect())
-        if not closing:
-            return
+        """Count one micro-batch and emit the dates it closes.
+
+        Every write is keyed by ``batch_id`` (or by date, for the output), so a
+        batch replayed after a restart rewrites the same files. The batch's
+        record is written last; until then the batch counts as not done.
+        """
+        batch = batch.persist()
+        try:
+            stamp = F.lit(batch_id).cast("long").alias("batch_id")
+            rows = self._usable(batch)
+            run = run_instant("date")
+            _overwrite(rows.where(F.col("logged_at") >= run).select("*", stamp), self.path("late"), "batch_id")
+            counts = self._partial_counts(rows.where(F.col("logged_at") < run)).persist()
+            _overwrite(counts.select("*", stamp), self.path("counts"), "date", "batch_id")
+            touched_now = {r.date for r in counts.select("date").distinct().collect()}
+            seen_now = batch.agg(F.max("logged_at")).first()[0]
+            counts.unpersist()
+        finally:
+            batch.unpersist()
+
+        seen, touched, emitted = self._history()
+        if seen_now is not None:
+            seen = seen_now if seen is None else max(seen, seen_now)
+        touched |= touched_now
+        closing = sorted(d for d in touched - emitted if seen is not None and close_of(d) <= seen)
+        if closing:
+            self._emit(closing)
+        record = self.spark.createDataFrame(
+            [(batch_id, seen_now, sorted(touched_now), closing)], BATCH_RECORD
+        )
+        _overwrite(record, self.path("batches"), "batch_id")
+
+    def _emit(self, closing: list[dt.date]) -> None:
         counts_schema = (
             "date date, advertiser_id string, product_id string, click long, impression long, batch_id long"
             if self.model == schemas.TOP_CTR
@@ -142,12 +174,13 @@ class DailyRanking:
         counts = self.spark.read.schema(counts_schema).parquet(self.path("counts")).where(
             F.col("date").isin(closing)
         )
-        ranked = self._rank(counts.drop("batch_id")).checkpoint()
-        _overwrite(ranked, self.path("output"), "date")
-        if self.on_close is not None:
-            self.on_close(ranked, closing)
-        marks = self.spark.createDataFrame([(d, batch_id) for d in closing], "date date, batch_id long")
-        _overwrite(marks, self.path("emitted"), "batch_id")
+        ranked = self._rank(counts.drop("batch_id")).persist()
+        try:
+            _overwrite(ranked, self.path("output"), "date")
+            if self.on_close is not None:
+                self.on_close(ranked, closing)
+        finally:
+            ranked.unpersist()
 
     # Running -----------------------------------------------------------------
 
