@@ -52,3 +52,9 @@ def run_instant(date: Column | str, hour: int = RUN_HOUR) -> Column:
     return F.date_add(date, 1).cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(hour)
     )
+
+
+def format_date(date: Column | str) -> Column:
+    """A date as ISO text, ``yyyy-MM-dd``."""
+    date = F.col(date) if isinstance(date, str) else date
+    return F.date_format(date, "yyyy-MM-dd")

@@ -356,6 +356,12 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 # Synthetic data ------------------------------------------------------------------
 
 
+def generate_advertisers(spark: SparkSession, data_dir: str, seed: int = 4) -> DataFrame:
+    """As many synthetic active advertisers as the folder's allow-list, plus a quarter inactive."""
+    active = read_advertiser_ids(spark, data_dir).select("advertiser_id").distinct().count()
+    return synthetic.generate_advertisers(spark, seed, active, max(1, active // 4))
+
+
 def generate_catalog(spark: SparkSession, data_dir: str, seed: int = 4, size: int = 100) -> DataFrame:
     """A catalogue of ``size`` products for each listed advertiser."""
     return synthetic.generate_catalog(read_advertiser_ids(spark, data_dir), seed, size)

@@ -115,6 +115,28 @@ def event_type_counts(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAd
     return active.keep_after_aggregate(counts).select(*schemas.PRODUCT_KEY, "type", "count")
 
 
+def event_type_pivot(type_counts: DataFrame) -> DataFrame:
+    """Turn per-type counts into ``click`` and ``impression`` columns, 0 when absent.
+
+    Listing the pivot values keeps the output columns fixed whatever types
+    the log holds, and avoids the extra job Spark runs to find them.
+    """
+    pivoted = (
+        type_counts.groupBy(*schemas.PRODUCT_KEY)
+        .pivot("type", [schemas.CLICK, schemas.IMPRESSION])
+        .agg(F.sum("count"))
+    )
+    return pivoted.select(
+        *schemas.PRODUCT_KEY,
+        *[F.coalesce(F.col(t), F.lit(0)).cast("long").alias(t) for t in (schemas.CLICK, schemas.IMPRESSION)],
+    )
+
+
+def sorted_view_counts(counts: DataFrame) -> DataFrame:
+    """View counts sorted by date, advertiser, then views descending and product id."""
+    return counts.orderBy("date", "advertiser_id", F.col("count").desc(), "product_id")
+
+
 def filter_active(
     ads_views: DataFrame, product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None
 ) -> tuple[DataFrame, DataFrame]:

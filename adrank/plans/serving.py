@@ -26,6 +26,17 @@ def model_score(model: str) -> str:
     return schemas.MODEL_SCORES[model]
 
 
+def require_rows(result: DataFrame, what: str) -> DataFrame:
+    """Raise ``LookupError`` when ``result`` is empty; otherwise return it.
+
+    An opt-in check for callers that report an empty answer as not found
+    (an unknown advertiser, no history, no overlap). It reads at most one row.
+    """
+    if result.isEmpty():
+        raise LookupError(f"{what}: not found")
+    return result
+
+
 def latest_snapshot(table: DataFrame) -> DataFrame:
     """Rows on the table's greatest date, taken over all advertisers."""
     return table.where(F.col("date") == table.select(F.max("date")).scalar())

@@ -35,6 +35,26 @@ def product_id(seed: int, advertiser: Column, index: Column) -> Column:
     return F.lpad(F.lower(F.conv(value.cast("string"), 10, 36)), 6, "0")
 
 
+ADVERTISER_ID_LENGTH = 20  # upper-case letters and digits
+
+
+def generate_advertisers(spark: SparkSession, seed: int = 4, active: int = 20, inactive: int = 5) -> DataFrame:
+    """Advertiser ids with an ``active`` flag; the allow-list is the active ones.
+
+    Each id is 20 upper-case base-36 characters from two independent 64-bit
+    draws, so ids do not depend on partitioning; repeats are vanishingly
+    unlikely (36^20 values) and are removed by the distinct anyway.
+    """
+    ids = spark.range(0, active + inactive)
+    halves = [
+        F.lpad(F.upper(F.conv((draw(seed, part, F.col("id")) % F.lit(36**10)).cast("string"), 10, 36)), 10, "0")
+        for part in ("advertiser_id_high", "advertiser_id_low")
+    ]
+    return ids.select(
+        F.concat(*halves).alias("advertiser_id"), (F.col("id") < F.lit(active)).alias("active")
+    ).dropDuplicates(["advertiser_id"])
+
+
 def generate_catalog(advertisers: DataFrame, seed: int = 4, size: int = 100) -> DataFrame:
     """``size`` distinct product ids per distinct advertiser."""
     if not 0 < size <= ID_SPACE:

@@ -177,3 +177,37 @@ def test_date_parsing_rules(spark):
     df = spark.createDataFrame([(k,) for k in cases], "d string")
     got = {r.d: r.p for r in df.select("d", parse_event_date("d").alias("p")).collect()}
     assert got == cases
+
+
+def test_event_type_pivot_fills_zero(spark):
+    counts = models.event_type_counts(_ads(spark), _listed(spark, "A", "B"))
+    pivoted = {r.product_id: (r.click, r.impression) for r in models.event_type_pivot(counts).collect()}
+    assert pivoted["p1"] == (1, 4) and pivoted["p2"] == (1, 0) and pivoted["p6"] == (0, 0)
+
+
+def test_sorted_view_counts(spark):
+    counts = models.product_view_counts(_views(spark), _listed(spark, "A", "B"))
+    got = [(r.advertiser_id, r.product_id) for r in models.sorted_view_counts(counts).collect()]
+    assert got == [("B", "p7"), ("A", "p1"), ("A", "p3"), ("A", "p4"), ("A", "p9")]
+
+
+def test_require_rows(spark):
+    ctr, _ = _stores(spark)
+    assert serving.require_rows(serving.recommendations(ctr, "top_ctr", "A"), "A").count() == 3
+    with pytest.raises(LookupError):
+        serving.require_rows(serving.recommendations(ctr, "top_ctr", "B"), "B")
+
+
+def test_format_date(spark):
+    from adrank.functions import format_date
+
+    df = spark.createDataFrame([(D8,)], "d date")
+    assert df.select(format_date("d")).first()[0] == "2024-05-08"
+
+
+def test_generate_advertisers(spark):
+    from adrank.plans import synthetic
+
+    rows = synthetic.generate_advertisers(spark, seed=4, active=20, inactive=5).collect()
+    assert len(rows) == 25 and sum(r.active for r in rows) == 20
+    assert all(len(r.advertiser_id) == 20 and r.advertiser_id.isalnum() and r.advertiser_id == r.advertiser_id.upper() for r in rows)
