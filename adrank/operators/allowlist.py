@@ -22,16 +22,22 @@ from pyspark.sql import functions as F
 # Largest allow-list that is broadcast: 2 million ids of about 20 characters
 # are some 100 MB on every executor.
 BROADCAST_LIMIT = 2_000_000
+# Share of all rows from which an advertiser counts as hot. At most
+# 1 / HOT_SHARE advertisers can reach it, so the hot set is always small.
+HOT_SHARE = 0.001
 
 
 class ActiveAdvertisers:
     """The distinct listed advertiser ids and how to join them."""
 
-    def __init__(self, advertiser_ids: DataFrame, broadcast_limit: int = BROADCAST_LIMIT):
+    def __init__(
+        self, advertiser_ids: DataFrame, broadcast_limit: int = BROADCAST_LIMIT, hot_share: float = HOT_SHARE
+    ):
         self.ids = (
             advertiser_ids.select("advertiser_id").where(F.col("advertiser_id").isNotNull()).distinct()
         )
         self.broadcast_limit = broadcast_limit
+        self.hot_share = hot_share
         self._small: bool | None = None
 
     @property
@@ -46,10 +52,28 @@ class ActiveAdvertisers:
         return self._small
 
     def keep(self, events: DataFrame) -> DataFrame:
-        """Events of listed advertisers, each kept once."""
+        """Events of listed advertisers, each kept once.
+
+        With a list too large to broadcast, hot advertisers are split off
+        first: rows per advertiser are counted (one column, combined map-side),
+        advertisers with at least ``hot_share`` of all rows form a set of at
+        most ``1 / hot_share`` ids, and their rows are filtered by broadcast
+        joins. Only the remaining, evenly spread rows go through the shuffle
+        join with the list.
+        """
         if self.small:
             return events.join(F.broadcast(self.ids), "advertiser_id", "left_semi")
-        return events.join(self.ids, "advertiser_id", "left_semi")
+        per_advertiser = events.where(F.col("advertiser_id").isNotNull()).groupBy("advertiser_id").agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        total = events.select(F.count(F.lit(1))).scalar()
+        hot = per_advertiser.where(F.col("rows") >= F.lit(self.hot_share) * total).select("advertiser_id")
+        hot_listed = hot.join(self.ids, "advertiser_id", "left_semi")
+        hot_rows = events.join(F.broadcast(hot_listed), "advertiser_id", "left_semi")
+        cold_rows = events.join(F.broadcast(hot), "advertiser_id", "left_anti").join(
+            self.ids, "advertiser_id", "left_semi"
+        )
+        return hot_rows.unionByName(cold_rows)
 
     def keep_before_aggregate(self, events: DataFrame) -> DataFrame:
         """Filter raw events before an aggregation, when the list is broadcast.

@@ -211,3 +211,13 @@ def test_generate_advertisers(spark):
     rows = synthetic.generate_advertisers(spark, seed=4, active=20, inactive=5).collect()
     assert len(rows) == 25 and sum(r.active for r in rows) == 20
     assert all(len(r.advertiser_id) == 20 and r.advertiser_id.isalnum() and r.advertiser_id == r.advertiser_id.upper() for r in rows)
+
+
+def test_hot_advertisers_split_off_above_the_broadcast_bound(spark, odd):
+    from adrank.sources.tables import read_advertiser_ids, read_ads_views
+
+    ads, listed = read_ads_views(spark, odd), read_advertiser_ids(spark, odd)
+    small = ActiveAdvertisers(listed).keep(ads)
+    large = ActiveAdvertisers(listed, broadcast_limit=1, hot_share=0.05).keep(ads)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
+    assert small.count() > 0
