@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adrank import schemas
 from adrank.plans import exports, ingest, models, refresh, reports, serving, synthetic
 from adrank.plans.store import ModelStore, incremental_load, seed_store, stored_rows
-from adrank.session import run_folder
+from adrank.session import run_folder, run_together
 from adrank.sources.tables import (
     read_advertiser_ids,
     read_ads_views,
@@ -29,11 +29,8 @@ from adrank.sources.tables import (
 
 def _stores(spark: SparkSession, data_dir: str, folder: str) -> tuple[ModelStore, ModelStore]:
     """Both stores in ``folder``, loaded from the data folder's stored rankings."""
-    made = []
-    for model in schemas.MODELS:
-        store = ModelStore(spark, f"{folder}/{model}", model)
-        seed_store(store, read_stored_model(spark, data_dir, model))
-        made.append(store)
+    made = [ModelStore(spark, f"{folder}/{model}", model) for model in schemas.MODELS]
+    run_together(*[lambda s=store: seed_store(s, read_stored_model(spark, data_dir, s.model)) for store in made])
     return made[0], made[1]
 
 

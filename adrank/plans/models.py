@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions import ctr
+from adrank.session import run_together
 from adrank.operators import (
     ActiveAdvertisers,
     rank_within,
@@ -166,5 +167,7 @@ def labelled_logs(ads_views: DataFrame, product_views: DataFrame) -> DataFrame:
 
 def write_filtered_logs(ads_views: DataFrame, product_views: DataFrame, folder: str) -> None:
     """Store the filtered logs as ``filtered_ads_views`` and ``filtered_product_views``."""
-    ads_views.write.mode("overwrite").parquet(f"{folder}/filtered_ads_views")
-    product_views.write.mode("overwrite").parquet(f"{folder}/filtered_product_views")
+    run_together(
+        lambda: ads_views.write.mode("overwrite").parquet(f"{folder}/filtered_ads_views"),
+        lambda: product_views.write.mode("overwrite").parquet(f"{folder}/filtered_product_views"),
+    )

@@ -21,6 +21,7 @@ from adrank.functions import parse_event_date
 from adrank.operators import ActiveAdvertisers
 from adrank.plans import models
 from adrank.plans.store import ModelStore, advance, incremental_load, stored_rows, visible_runs
+from adrank.session import run_together
 from adrank.sources.tables import LogTables, read_table
 
 
@@ -83,8 +84,11 @@ def daily_refresh(
     staged = stage_filtered_logs(spark, logs, staging_folder, after=low, through=yesterday)
     ctr_rows = models.top_ctr(staged.ads_views, None, k)
     product_rows = models.top_product(staged.product_views, None, k)
-    incremental_load(top_ctr_store, ctr_rows, as_of, floor, retention_days)
-    incremental_load(top_product_store, product_rows, as_of, floor, retention_days)
+    # The stores are independent: each loads and then expires on its own.
+    run_together(
+        lambda: incremental_load(top_ctr_store, ctr_rows, as_of, floor, retention_days),
+        lambda: incremental_load(top_product_store, product_rows, as_of, floor, retention_days),
+    )
     return stored_rows(top_ctr_store.rows(), top_product_store.rows())
 
 

@@ -59,3 +59,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{work_root(spark)}/adrank/rdd-checkpoints")
+
+
+def run_together(*actions):
+    """Run independent Spark actions from parallel threads; returns their results.
+
+    Spark schedules jobs submitted from several threads side by side, so two
+    independent writes share the cluster instead of waiting for each other.
+    The first failure is raised after all actions have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [future.result() for future in futures]
