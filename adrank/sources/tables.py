@@ -22,8 +22,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with a declared schema, columns in schema order."""
+class MissingColumns(ValueError):
+    """A table lacks columns its declared schema names."""
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, check: bool = True) -> DataFrame:
+    """Read a Parquet table with a declared schema, columns in schema order.
+
+    A declared schema alone would read a missing or renamed column as nulls,
+    so by default the file's own columns are checked against it first.
+    """
+    if check:
+        present = set(spark.read.parquet(path).columns)
+        missing = [name for name in schema.fieldNames() if name not in present]
+        if missing:
+            raise MissingColumns(f"{path} lacks declared columns {missing}")
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

@@ -221,3 +221,15 @@ def test_hot_advertisers_split_off_above_the_broadcast_bound(spark, odd):
     large = ActiveAdvertisers(listed, broadcast_limit=1, hot_share=0.05).keep(ads)
     assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
     assert small.count() > 0
+
+
+def test_tables_must_name_their_declared_columns(spark):
+    import tempfile
+
+    from adrank.sources.tables import MissingColumns, read_table
+
+    folder = tempfile.mkdtemp(prefix="cols-", dir=spark.conf.get("spark.checkpoint.dir").replace("file:", ""))
+    # A made-up allow-list whose column is misnamed.
+    spark.createDataFrame([("A",)], "advertiser string").write.parquet(f"{folder}/ids")
+    with pytest.raises(MissingColumns):
+        read_table(spark, f"{folder}/ids", schemas.ADVERTISER_IDS)
