@@ -25,6 +25,8 @@ BROADCAST_LIMIT = 2_000_000
 # Share of all rows from which an advertiser counts as hot. At most
 # 1 / HOT_SHARE advertisers can reach it, so the hot set is always small.
 HOT_SHARE = 0.001
+# Join keys a hot advertiser's rows are spread over.
+SALTS = 64
 
 
 class ActiveAdvertisers:
@@ -54,12 +56,14 @@ class ActiveAdvertisers:
     def keep(self, events: DataFrame) -> DataFrame:
         """Events of listed advertisers, each kept once.
 
-        With a list too large to broadcast, hot advertisers are split off
-        first: rows per advertiser are counted (one column, combined map-side),
-        advertisers with at least ``hot_share`` of all rows form a set of at
-        most ``1 / hot_share`` ids, and their rows are filtered by broadcast
-        joins. Only the remaining, evenly spread rows go through the shuffle
-        join with the list.
+        With a list too large to broadcast the filter is a shuffle join, salted
+        for hot advertisers: rows per advertiser are counted (one column,
+        combined map-side), advertisers with at least ``hot_share`` of all rows
+        form a set of at most ``1 / hot_share`` ids, their rows are spread over
+        ``SALTS`` join keys by a hash of the whole row, and only their listed
+        ids are replicated once per salt. The log is joined in one pass and no
+        join partition holds more than a ``1 / SALTS`` slice of a hot
+        advertiser's rows.
         """
         if self.small:
             return events.join(F.broadcast(self.ids), "advertiser_id", "left_semi")
@@ -67,13 +71,23 @@ class ActiveAdvertisers:
             F.count(F.lit(1)).alias("rows")
         )
         total = events.select(F.count(F.lit(1))).scalar()
-        hot = per_advertiser.where(F.col("rows") >= F.lit(self.hot_share) * total).select("advertiser_id")
-        hot_listed = hot.join(self.ids, "advertiser_id", "left_semi")
-        hot_rows = events.join(F.broadcast(hot_listed), "advertiser_id", "left_semi")
-        cold_rows = events.join(F.broadcast(hot), "advertiser_id", "left_anti").join(
-            self.ids, "advertiser_id", "left_semi"
+        hot = (
+            per_advertiser.where(F.col("rows") >= F.lit(self.hot_share) * total)
+            .select("advertiser_id", F.lit(True).alias("_hot"))
         )
-        return hot_rows.unionByName(cold_rows)
+        salted = events.join(F.broadcast(hot), "advertiser_id", "left").withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(SALTS)))
+            .otherwise(F.lit(0))
+            .cast("long"),
+        )
+        keys = self.ids.join(F.broadcast(hot), "advertiser_id", "left").select(
+            "advertiser_id",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+            ).alias("_salt"),
+        ).withColumn("_salt", F.col("_salt").cast("long"))
+        return salted.join(keys, ["advertiser_id", "_salt"], "left_semi").select(*events.columns)
 
     def keep_before_aggregate(self, events: DataFrame) -> DataFrame:
         """Filter raw events before an aggregation, when the list is broadcast.
