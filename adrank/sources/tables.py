@@ -89,3 +89,12 @@ def with_columns_of(df: DataFrame, schema: StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+def query(spark: SparkSession, text: str, params: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Run SQL text over DataFrames with values bound as parameters.
+
+    Tables are referenced as ``{name}`` and values as ``:name`` markers, so a
+    value such as an advertiser id never becomes part of the SQL text.
+    """
+    return spark.sql(text, args=params or {}, **tables)

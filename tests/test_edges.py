@@ -233,3 +233,14 @@ def test_tables_must_name_their_declared_columns(spark):
     spark.createDataFrame([("A",)], "advertiser string").write.parquet(f"{folder}/ids")
     with pytest.raises(MissingColumns):
         read_table(spark, f"{folder}/ids", schemas.ADVERTISER_IDS)
+
+
+def test_query_binds_values_as_parameters(spark):
+    from adrank.sources.tables import query
+
+    ctr, _ = _stores(spark)
+    text = "SELECT product_id FROM {t} WHERE advertiser_id = :advertiser ORDER BY ctr DESC NULLS LAST, product_id"
+    got = [r.product_id for r in query(spark, text, {"advertiser": "A"}, t=ctr).collect()]
+    assert got == ["p2", "p1", "p3"]
+    # A made-up value that would break the query if it were spliced into the text.
+    assert query(spark, text, {"advertiser": "A' OR '1'='1"}, t=ctr).count() == 0
