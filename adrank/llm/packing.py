@@ -36,10 +36,12 @@ from adrank.llm.text_arrays import slices
 
 CAPACITY = 2048
 SEPARATOR = 0
-# Words a task remembers the ids of before it starts afresh: about 60 MB.
-REMEMBERED = 1_500_000
+# Words a task remembers the ids of before it starts afresh: about 50 MB.
+REMEMBERED = 1_000_000
+# Words given to the tokenizer at once.
+TOGETHER = 5_000
 # Text is tokenised in slices of about this many bytes, in which each word is looked up once.
-SLICE_BYTES = 32_000_000
+SLICE_BYTES = 8_000_000
 BRANCHES = 3
 TRIES = 40
 
@@ -68,13 +70,15 @@ class WordTokenizer:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, words: pa.Array) -> None:
-        found = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        ids = [x.ids for x in found]
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes.sum()))
+        sizes, parts = [], []
+        for at in range(0, len(words), TOGETHER):  # the tokenizer's results take far more memory than the ids
+            some = words.slice(at, TOGETHER).to_pylist()
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes += map(len, ids)
+            parts.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32))
         self.words = pa.concat_arrays([self.words, words])
         self.begins = np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
-        self.ids = np.append(self.ids, flat)
+        self.ids = np.concatenate([self.ids, *parts])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text's ids begin (one entry more than texts)."""
