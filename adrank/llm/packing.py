@@ -36,8 +36,8 @@ from adrank.llm.text_arrays import slices
 
 CAPACITY = 2048
 SEPARATOR = 0
-# Words a task remembers the ids of before it starts afresh: about 50 MB.
-REMEMBERED = 1_000_000
+# Words a task remembers the ids of before it starts afresh: about 35 MB.
+REMEMBERED = 700_000
 # Words given to the tokenizer at once.
 TOGETHER = 5_000
 # Text is tokenised in slices of about this many bytes, in which each word is looked up once.
@@ -90,10 +90,12 @@ class WordTokenizer:
         distinct = coded.dictionary.cast(pa.large_string())
         if len(self.words) > REMEMBERED:
             self._forget()
-        new = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.words)))
-        if len(new):
-            self._learn(new)
-        place = pc.index_in(distinct, value_set=self.words).to_numpy()[coded.indices.to_numpy()]
+        known = pc.fill_null(pc.index_in(distinct, value_set=self.words), -1).to_numpy().astype(np.int64)
+        new = known < 0
+        if new.any():
+            known[new] = len(self.words) + np.arange(new.sum())
+            self._learn(distinct.filter(pa.array(new)))
+        place = known[coded.indices.to_numpy()]
         sizes = (self.begins[1:] - self.begins[:-1])[place]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
