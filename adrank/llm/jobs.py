@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm import language, packing, toxicity
 from adrank.llm.exact_duplicates import exact_duplicates
+from adrank.llm.near_duplicates import near_duplicates
 from adrank.llm.tables import read
 
 
@@ -56,3 +57,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """The place of every document's tokens in training sequences of 2048 tokens."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(read(spark, data_dir, "documents"), path)
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return near_duplicates(read(spark, data_dir, "documents"), width=3, percent=90)
