@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.llm import language, packing, toxicity
+from adrank.llm.decontamination import find_leaks
 from adrank.llm.exact_duplicates import exact_duplicates
 from adrank.llm.near_duplicates import near_duplicates
 from adrank.llm.tables import read
@@ -62,3 +63,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return near_duplicates(read(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that occurs in a document, with the document."""
+    return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
