@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from adrank.llm import language, packing, toxicity
 from adrank.llm.decontamination import find_leaks
 from adrank.llm.exact_duplicates import exact_duplicates
+from adrank.llm.licenses import find_licenses
+from adrank.llm.line_duplicates import drop_site_lines
 from adrank.llm.near_duplicates import near_duplicates
+from adrank.llm.sharding import assign_shards
 from adrank.llm.tables import read
 
 
@@ -68,3 +71,18 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that occurs in a document, with the document."""
     return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, each shard at most 8 MB of text."""
+    return assign_shards(read(spark, data_dir, "documents"), limit=8_000_000)
+
+
+def pages_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every web page without the lines that its site repeats."""
+    return drop_site_lines(read(spark, data_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in a document."""
+    return find_licenses(read(spark, data_dir, "documents"))

@@ -198,8 +198,10 @@ def train(
     return ToxicityModel(full, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without its text, with the toxicity of the whole text and its worst sentence.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep_text: bool = False
+) -> DataFrame:
+    """``docs`` with the toxicity of the whole text and its worst sentence; without the text unless asked for.
 
     New columns, replacing any of the same name: ``score`` from 0 to 1, and the
     character span ``worst_start`` to ``worst_end`` of the likeliest offending
@@ -208,7 +210,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     new = [StructField("score", DoubleType()), StructField("worst_start", LongType()), StructField("worst_end", LongType())]
     carried = [c for c in docs.columns if c not in (text_col, *(f.name for f in new))]
-    schema = StructType([docs.schema[c] for c in carried] + new)
+    returned = [text_col, *carried] if keep_text else carried
+    schema = StructType([docs.schema[c] for c in returned] + new)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def worst_span(part: pa.Array, row: int, start: int) -> tuple[int, int]:
@@ -232,7 +235,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                     worst = begin + int(doubt[begin:end].argmax())
                     spans[first + row] = worst_span(part, row, int(found.starts[worst]))
             starts, ends = ([span[k] for span in spans] for k in (0, 1))
-            columns = [*batch.columns[1:], pa.array(scores), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())]
+            kept = batch.columns if keep_text else batch.columns[1:]
+            columns = [*kept, pa.array(scores), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
     return docs.select(F.col(text_col).cast("string"), *carried).mapInArrow(score, schema)
