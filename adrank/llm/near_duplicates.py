@@ -5,21 +5,18 @@ split at white space; a shorter text is one run). Two documents link when
 ``100 * common >= percent * all`` over their sets. The join is exact; only
 64-bit hashes stand for runs, and 128 bits for whole sets.
 
-1. **Frequent runs.** Tasks count runs over all documents and report those that
-   repeat; runs with at least a ``1 / MOST_FREQUENT`` share of all runs are
-   the frequent class. There can be no more than ``MOST_FREQUENT`` of them,
-   so their list is safe to broadcast.
-2. **Token-combination prefixes.** All sets are ordered rare runs first. A set
-   of ``n`` runs can miss ``m = n - ceil(n * percent / 100)`` of them and
-   still link, so two linked sets share one of their first ``m + 1`` runs.
-   Rare runs in that prefix are indexed one by one. Sets that can agree on
-   frequent runs alone extend the prefix by one and index pairs of frequent
-   runs, which are far more selective. Long sets, where pairs would be too
-   many, index frequent runs singly; sets near that length do both.
-3. **Cells.** Equal sets count once. Sets that share a key fall into one cell,
+1. **Token-combination prefixes.** The runs of every set are ordered by hash.
+   Two linked sets differ in few runs, so somewhere early in that order they
+   share :data:`COMBINED` runs in a row. The prefix of each set is extended
+   until it must hold such a place, and every combination of so many
+   neighbouring runs in it is indexed. A passage that many documents quote, or
+   any other frequent run, is next to different runs in each of them and makes
+   no candidates by itself. Sets too small to be sure of a combination also
+   index single runs.
+2. **Cells.** Equal sets count once. Sets that share a key fall into one cell,
    a connected component over keys, so each text is fetched once however many
    keys it has, and no pair is ever written out.
-4. **Verification.** Tasks intersect whole sets within a cell. A large cell is
+3. **Verification.** Tasks intersect whole sets within a cell. A large cell is
    dealt in blocks, every two of which meet in one task, so memory stays
    bounded. Tasks return a spanning forest of the links they find.
 """
@@ -31,108 +28,76 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.llm.components import connected_components
 from adrank.llm.tables import staged
 from adrank.llm.text_arrays import mix, shingles_of, slices, words_of
 
-MOST_FREQUENT = 1 << 20
-# A run must also occur in this many documents to be frequent.
-LEAST_FREQUENT = 64
-# Longest set, in runs it may miss, whose frequent runs are indexed in pairs.
-PAIRED = 30
+# Most neighbouring runs in a combination.
+COMBINED = 3
 # Bytes of hashed runs that a block of a cell holds at most, unless one set is larger.
 BLOCK_BYTES = 8_000_000
 BLOCK_ROWS = 1000
+OTHER = np.uint64(0x5851F42D4C957F2D)
 
 
-def spare(n: int, percent: int) -> int:
-    """How many of ``n`` runs a linked set may lack."""
-    return n - -(-n * percent // 100)
+def index_keys(runs: np.ndarray, percent: int) -> np.ndarray:
+    """The keys under which a set (sorted hashes) is indexed; linked sets share at least one.
 
-
-def frequent_runs(docs: DataFrame, width: int, text_col: str) -> np.ndarray:
-    """Sorted hashes of the frequent runs, at most :data:`MOST_FREQUENT`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, kept = 0, []
-        for batch in batches:
-            for _, part in slices(batch.column(0)):
-                kept += shingles_of(words_of(part), width)
-        runs = np.sort(np.concatenate(kept)) if kept else np.zeros(0, dtype=np.uint64)
-        total = len(runs)
-        heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])) if total else np.zeros(0, dtype=np.int64)
-        sizes = np.diff(np.append(heads, total))
-        often = sizes > 1
-        yield pa.RecordBatch.from_pydict(
-            {
-                "run": pa.array(np.append(runs[heads[often]].view(np.int64), 0)),
-                "n": pa.array(np.append(sizes[often], 0)),
-                "total": pa.array(np.append(np.zeros(often.sum(), dtype=np.int64), total)),
-            }
-        )
-
-    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "run long, n long, total long")
-    counted = staged(counted.groupBy("run").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "runs")
-    total = counted.agg(F.sum("total")).first()[0] or 0
-    found = counted.where(F.col("n") >= max(LEAST_FREQUENT, -(-total // MOST_FREQUENT))).select("run").toArrow()
-    return np.sort(found["run"].to_numpy().view(np.uint64))
-
-
-def index_keys(runs: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set (sorted hashes) is indexed; linked sets share at least one."""
-    n = len(runs)
-    if not n:
-        return runs
-    may_miss = spare(n, percent)
-    if len(frequent):
-        place = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
-        often = frequent[place] == runs
-    else:
-        often = np.zeros(n, dtype=bool)
-    rare = runs[~often][: may_miss + 1]
-    if len(rare) > may_miss:
-        return rare
-    common, open_places = runs[often], may_miss - len(rare) + 1
-    keys = [rare]
-    # A linked set has between n * percent / 100 and n * 100 / percent runs.
-    longest_paired = PAIRED * 100 // (100 - percent) if percent < 100 else n
-    if n <= longest_paired:
-        first, second = np.triu_indices(min(open_places + 1, len(common)), 1)
-        keys.append(mix(common[first] * np.uint64(3) + mix(common[second])))
-    if n * 100 >= longest_paired * percent or n == 1 or len(common) < 2 or n * percent < 200:
-        keys.append(common[:open_places])
-    return np.concatenate(keys)
-
-
-def _keys(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Per document: ``id``, ``n`` runs, the 128-bit digest of its set and its index keys."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, width, text_col))
+    Linked sets ``x`` and ``y`` differ in at most ``100 - percent`` in a hundred
+    runs of their union. Those split the union's common runs into one stretch
+    more than there are differences, so one of the first stretches is as long as
+    a combination, and it ends within ``combined * (differences + 1)`` runs.
+    """
+    n, apart = len(runs), 100 - percent
+    combined = COMBINED
+    while combined > 1 and percent <= apart * (combined - 1):
+        combined -= 1
+    keys = []
+    if n >= combined:
+        differences = n * apart // percent  # a linked set has up to n * 100 / percent runs
+        prefix = runs[: combined * (differences + 1)]
+        key = np.zeros(len(prefix) - combined + 1, dtype=np.uint64)
+        for k in range(combined):
+            key = mix(key + prefix[k : k + len(key)])
+        keys.append(key)
+    if combined > 1 and n * (percent - apart * (combined - 1)) <= 100 * combined:
+        keys.append(runs[: n - -(-n * percent // 100) + 1])
+    return np.concatenate(keys) if keys else runs[:0]
+
+
+def _described(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: ``id``, ``n`` runs and the 128-bit digest of its set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in slices(batch.column(1)):
                 sets = shingles_of(words_of(part), width)
-                keys = [index_keys(own, shared.value, percent) for own in sets]
                 low = [int(own.sum(dtype=np.uint64).view(np.int64)) for own in sets]
-                high = [int(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)) for own in sets]
-                cuts = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": batch.column(0).slice(first, len(part)),
-                        "n": pa.array([len(own) for own in sets], pa.int64()),
-                        "low": pa.array(low, pa.int64()),
-                        "high": pa.array(high, pa.int64()),
-                        "keys": pa.ListArray.from_arrays(
-                            pa.array(cuts), pa.array(np.concatenate(keys).view(np.int64))
-                        ),
-                    }
+                high = [int(mix(own ^ OTHER).sum(dtype=np.uint64).view(np.int64)) for own in sets]
+                columns = [pa.array(x, pa.int64()) for x in ([len(own) for own in sets], low, high)]
+                ids = batch.column(0).slice(first, len(part))
+                yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "n", "low", "high"])
+
+    return docs.mapInArrow(describe, "id long, n long, low long, high long")
+
+
+def _keyed(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(``id``, ``key``) for every index key of every document."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, part in slices(batch.column(1)):
+                keys = [index_keys(own, percent) for own in shingles_of(words_of(part), width)]
+                owner = np.repeat(ids[first : first + len(part)], [len(own) for own in keys])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(owner), pa.array(np.concatenate(keys).view(np.int64))], names=["id", "key"]
                 )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(describe, "id long, n long, low long, high long, keys array<long>")
+    return docs.mapInArrow(index, "id long, key long")
 
 
 def _links_between(ids: np.ndarray, sets: list[np.ndarray], left: int, percent: int) -> list[tuple[int, int]]:
@@ -183,16 +148,16 @@ def near_duplicates(
     included. Documents without words (null, empty or blank texts) have 0 runs
     and link with nothing. Ids must be unique integers; other columns are ignored.
     """
-    described = staged(_keys(docs, width, percent, id_col, text_col), "sets")
-    classes = described.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-
-    # Cells: sets (named by their smallest id) that are connected through keys.
-    first = described.join(classes.select("id"), "id", "left_semi")
-    keyed = first.select("id", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    together = keyed.join(leaders.select("key", "leader"), "key").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    described = staged(_described(texts, width), "sets")
+    classes = described.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"))
+
+    # Cells: documents that are connected through keys; of equal sets, the smallest id stands for all.
+    before = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
+    together = _keyed(texts, width, percent).select(F.col("id").alias("a"), before.alias("b")).where("a <> b")
     cells = connected_components(together)
-    cells = staged(cells.union(cells.select(F.col("component").alias("node"), "component").distinct()), "cells")
+    cells = cells.union(cells.select("component", "component").distinct())
+    cells = staged(cells.join(classes.select(F.col("id").alias("node")), "node", "left_semi"), "cells")
 
     # Texts of all cells, dealt into blocks of bounded size.
     sized = cells.join(described.select(F.col("id").alias("node"), "n"), "node")
@@ -202,8 +167,7 @@ def near_duplicates(
     dealt = cells.join(totals, "component").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     )
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
-    members = dealt.join(texts, "node").select(
+    members = dealt.join(texts.withColumnRenamed("id", "node"), "node").select(
         "component",
         "node",
         "block",
