@@ -156,7 +156,7 @@ def _weights(docs: DataFrame) -> np.ndarray:
             for _, part in slices(batch.column(0)):
                 words = words_of(part, LETTERS)
                 seen += np.bincount((words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(seen))
-                total += len(blocks_of(words).row)
+                total += int((-(-np.diff(words.first) // BLOCK)).sum())
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.append(used, -1)), "n": pa.array(np.append(seen[used], total))})
 
@@ -272,6 +272,7 @@ def _search(texts: DataFrame, benchmark: pa.Table, weights: np.ndarray, names: s
         return texts.sparkSession.createDataFrame([], names)
     known = np.zeros(1 << BUCKET_BITS, dtype=bool)
     known[vocabulary >> np.uint64(64 - BUCKET_BITS)] = True
+    known &= weights > 0
     space = Space(weights, vocabulary, known, np.zeros((len(vocabulary), 0), dtype=np.float32))
     space = Space(weights, vocabulary, known, _latent_axes(texts, space, column))
     blocks, chosen, queries = space.passages(words)

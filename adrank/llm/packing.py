@@ -50,8 +50,8 @@ class WordTokenizer:
     """Token ids of texts by a tokenizer that never joins text across white space.
 
     Such a tokenizer gives a text the ids of its words in order, so every
-    distinct word is tokenised once. A letter and a full stop or comma after it
-    are always separate tokens and are looked up apart.
+    distinct word is tokenised once. A Latin letter and a full stop or comma after
+    it are always separate tokens and are looked up apart.
     """
 
     def __init__(self, path: str):
@@ -84,7 +84,7 @@ class WordTokenizer:
         """All ids of the texts in order, and where each text's ids begin (one entry more than texts)."""
         if self.lower_case and not pc.any(pc.match_substring(texts, "<|")).as_py():
             texts = pc.ascii_lower(texts)  # fewer distinct words; control strings keep their case
-        parted = pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2")
+        parted = pc.replace_substring_regex(texts, r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,])", r"\1 \2")
         lists = pc.ascii_split_whitespace(parted)
         coded = lists.flatten().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_string())
@@ -241,14 +241,31 @@ def _complete(counts: np.ndarray, capacity: int, choose: Iterator[int] | None, a
             return None
 
 
+def least_sequences(counts: np.ndarray, capacity: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    For every ``k`` up to half the capacity: pieces longer than half need a
+    sequence each, those longer than ``capacity - k`` have no room for a piece of
+    ``k`` or more, and what the others can't take of such pieces needs more.
+    """
+    sizes = np.arange(len(counts))
+    number, volume = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(counts * sizes))
+    half, k = capacity // 2, np.arange(capacity // 2 + 1)
+    large = number[-1] - number[half + 1]
+    middle = number[capacity - k + 1] - number[half + 1]
+    room = middle * capacity - (volume[capacity - k + 1] - volume[half + 1])
+    small = volume[half + 1] - volume[k]
+    return int((large + np.maximum(0, -(-(small - room) // capacity))).max())
+
+
 def solve(counts: np.ndarray, capacity: int = CAPACITY, tries: int = TRIES) -> list[Pattern]:
     """Patterns that hold ``counts[n]`` pieces of every length ``n`` in few sequences.
 
-    Stops at the lower bound, the total length over the capacity, or after
+    Stops at the lower bound of :func:`least_sequences`, or after
     ``tries`` descents; what has been found by then is a full solution.
     """
     total = int((counts * np.arange(len(counts))).sum())
-    bound = -(-total // capacity)
+    bound = least_sequences(counts, capacity)
     used = lambda patterns: sum(p.times for p in patterns)
     best = _complete(counts, capacity, None, capacity * (int(counts.sum()) + 1))
     rng = np.random.default_rng(0)
