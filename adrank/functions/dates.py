@@ -1,7 +1,7 @@
 """Date expressions.
 
 Event dates arrive as text. A date is valid when it is year-month-day text:
-a four-digit year, a month and a day of one or two digits, dash-separated,
+a four-digit year from 0001, a month and a day of one or two digits, dash-separated,
 with nothing else around it, naming a real calendar date. ``2024-5-7`` and
 ``2024-05-07`` are the same day; ``2024-05-32``, ``2024/05/07`` and ``n/a``
 are invalid. Parsing never raises: an invalid date becomes null.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adrank.schemas import RUN_HOUR
 
 # Shape of valid date text; the parser below then rejects impossible dates.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def parse_event_date(text: Column | str) -> Column:

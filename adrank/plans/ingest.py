@@ -63,7 +63,8 @@ def ingest_log(
     """Ingest one raw log; returns the typed table as written."""
     valid, quarantined = split_valid(raw, typed_schema)
     write_ingested(valid, quarantined, table_path, quarantine_path)
-    return read_table(spark, table_path, typed_schema)
+    # Without a valid row there is no file to read column names from.
+    return read_table(spark, table_path, typed_schema, check=False)
 
 
 def ingest_ads_views(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

@@ -55,6 +55,16 @@ def _active(advertisers: DataFrame | ActiveAdvertisers | None):
     return ActiveAdvertisers(advertisers)
 
 
+def _scored_products(ads_views: DataFrame, active: ActiveAdvertisers) -> DataFrame:
+    """Clicks, impressions and CTR per product; with a large allow-list, of all advertisers."""
+    rows = active.keep_before_aggregate(usable_ad_rows(ads_views.select("advertiser_id", "product_id", "type", "date")))
+    counts = rows.groupBy(*schemas.PRODUCT_KEY).agg(
+        F.count_if(F.col("type") == F.lit(schemas.CLICK)).cast("long").alias("click"),
+        F.count_if(F.col("type") == F.lit(schemas.IMPRESSION)).cast("long").alias("impression"),
+    )
+    return counts.withColumn("ctr", ctr("click", "impression"))
+
+
 def daily_product_ctr(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None) -> DataFrame:
     """Clicks, impressions and CTR per (date, advertiser, product), before any cut.
 
@@ -62,31 +72,34 @@ def daily_product_ctr(ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAd
     but such a row still makes its product a candidate (with zero counts).
     """
     active = _active(advertiser_ids)
-    rows = active.keep_before_aggregate(usable_ad_rows(ads_views.select("advertiser_id", "product_id", "type", "date")))
-    counts = rows.groupBy(*schemas.PRODUCT_KEY).agg(
-        F.count_if(F.col("type") == F.lit(schemas.CLICK)).cast("long").alias("click"),
-        F.count_if(F.col("type") == F.lit(schemas.IMPRESSION)).cast("long").alias("impression"),
-    )
-    counts = active.keep_after_aggregate(counts)
-    return counts.withColumn("ctr", ctr("click", "impression"))
+    return active.keep_after_aggregate(_scored_products(ads_views, active))
 
 
 def top_ctr(
     ads_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None, k: int = schemas.TOP_K
 ) -> DataFrame:
-    """The k products with the highest CTR per date and active advertiser."""
-    scored = daily_product_ctr(ads_views, advertiser_ids)
-    return top_k_per_group(scored, schemas.LIST_KEY, ctr_order(), k).select(
+    """The k products with the highest CTR per date and active advertiser.
+
+    A large allow-list is joined after the cut, which sees k rows per advertiser
+    and date and leaves the window free to spread an advertiser's dates.
+    """
+    active = _active(advertiser_ids)
+    top = top_k_per_group(_scored_products(ads_views, active), schemas.LIST_KEY, ctr_order(), k)
+    return active.keep_after_aggregate(top).select(
         *schemas.TOP_CTR_ROWS.fieldNames()
     )
 
 
+def _viewed_products(product_views: DataFrame, active: ActiveAdvertisers) -> DataFrame:
+    """Views per product; with a large allow-list, of all advertisers."""
+    rows = active.keep_before_aggregate(usable_view_rows(product_views.select("advertiser_id", "product_id", "date")))
+    return rows.groupBy(*schemas.PRODUCT_KEY).agg(F.count(F.lit(1)).alias("count"))
+
+
 def product_view_counts(product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None) -> DataFrame:
     """Views per (date, advertiser, product) of active advertisers."""
     active = _active(advertiser_ids)
-    rows = active.keep_before_aggregate(usable_view_rows(product_views.select("advertiser_id", "product_id", "date")))
-    counts = rows.groupBy(*schemas.PRODUCT_KEY).agg(F.count(F.lit(1)).alias("count"))
-    return active.keep_after_aggregate(counts)
+    return active.keep_after_aggregate(_viewed_products(product_views, active))
 
 
 def daily_product_view_counts(
@@ -101,9 +114,10 @@ def daily_product_view_counts(
 def top_product(
     product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None, k: int = schemas.TOP_K
 ) -> DataFrame:
-    """The k most viewed products per date and active advertiser."""
-    counts = product_view_counts(product_views, advertiser_ids)
-    return top_k_per_group(counts, schemas.LIST_KEY, count_order(), k).select(
+    """The k most viewed products per date and active advertiser, cut before a large allow-list is joined."""
+    active = _active(advertiser_ids)
+    top = top_k_per_group(_viewed_products(product_views, active), schemas.LIST_KEY, count_order(), k)
+    return active.keep_after_aggregate(top).select(
         *schemas.TOP_PRODUCT_ROWS.fieldNames()
     )
 

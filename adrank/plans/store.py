@@ -198,8 +198,10 @@ class ModelStore:
                 .parquet(f"{self.data_path}/date=*/run={run}")
                 .inputFiles()
             )
-        except AnalysisException:
-            written = []
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            written = []  # no row, so no folder
         dates = sorted({dt.date.fromisoformat(m.group(1)) for f in written if (m := _DATE_DIR.search(f))})
         return run, dates
 

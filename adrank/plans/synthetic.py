@@ -67,10 +67,12 @@ def generate_catalog(advertisers: DataFrame, seed: int = 4, size: int = 100) ->
 def number_advertisers(advertisers: DataFrame) -> DataFrame:
     """Distinct advertisers numbered 0..n-1 without gathering them in one task.
 
-    Each partition numbers its own rows; a running total of the (few)
-    partition sizes turns those into global numbers.
+    Ids are dealt into ranges in order. Each partition numbers its own rows, and
+    a running total of the (few) partition sizes turns those into global
+    numbers: an id's rank, however many partitions there are.
     """
     distinct = advertisers.where(F.col("advertiser_id").isNotNull()).select("advertiser_id").distinct()
+    distinct = distinct.repartitionByRange("advertiser_id")
     local = distinct.withColumn("part", F.spark_partition_id()).withColumn(
         "local", F.row_number().over(Window.partitionBy("part").orderBy("advertiser_id")) - 1
     )

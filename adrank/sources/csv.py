@@ -3,7 +3,9 @@
 Columns are bound by header name, not position: the files are read with the
 declared schema reordered to the header, and a header that lacks a schema
 column (or has an unknown one) is an error. Reading and writing use the same
-text for +Infinity, so a CTR of +Infinity survives a round trip.
+text for +Infinity, so a CTR of +Infinity survives a round trip. Null is an
+unquoted blank and empty text a quoted one. Quoted text may hold quotes
+(doubled), backslashes and line feeds, so each file is read by one task.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 # Options shared by the writer and the reader.
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "positiveInf": "Infinity",
@@ -24,6 +27,11 @@ CSV_OPTIONS = {
 }
 
 
+# Reading compares every text with the null marker. Blanks are null by
+# themselves, so the marker is a character that no text holds.
+NO_TEXT = "\x00"
+
+
 class HeaderMismatch(ValueError):
     """The header of a CSV file does not name the declared columns."""
 
@@ -48,6 +56,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .option("nullValue", NO_TEXT)
         .schema(file_schema)
         .csv(path)
     )

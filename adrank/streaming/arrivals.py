@@ -1,10 +1,9 @@
 """Arrival volume per hour, per log.
 
-A one-hour tumbling window over ``logged_at`` with a watermark keeps state
-bounded: a window is dropped once data an hour later has arrived. Counts
-are emitted in update mode and each batch's updates are written under its
-batch id; since a window's count only grows, the final count of a window is
-the largest one written for it.
+Every micro-batch counts its rows per log and hour of ``logged_at`` and writes
+the counts under its batch id; reading sums them. No row is too late to count,
+however far one log is behind the other, no state is kept, and a batch that is
+run again replaces its own counts.
 """
 
 from __future__ import annotations
@@ -13,45 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-
-def hourly_counts(ads_stream: DataFrame, views_stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    rows = ads_stream.select(F.lit("ads_views").alias("source"), "logged_at").unionByName(
-        views_stream.select(F.lit("product_views").alias("source"), "logged_at")
-    )
-    rows = rows.withColumn("event_time", F.col("logged_at").cast("timestamp")).withWatermark(
-        "event_time", lateness
-    )
-    return rows.groupBy("source", F.window("event_time", "1 hour").alias("window")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+# The hour is cut off without a time-zone conversion, so windows start on whole hours everywhere.
+HOUR_START = "logged_at - make_dt_interval(0, 0, minute(logged_at), extract(SECOND FROM logged_at))"
+COUNTS = "source string, window_start timestamp_ntz, rows bigint, batch_id bigint"
 
 
 def start_hourly_counts(
     ads_stream: DataFrame, views_stream: DataFrame, path: str, checkpoint: str
 ) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "source",
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-            "rows",
-            F.lit(batch_id).alias("batch_id"),
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id"
-        ).parquet(path)
-
-    return (
-        hourly_counts(ads_stream, views_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .start()
+    """Count both logs as they arrive, into a table at ``path``."""
+    rows = ads_stream.select(F.lit("ads_views").alias("source"), "logged_at").unionByName(
+        views_stream.select(F.lit("product_views").alias("source"), "logged_at")
     )
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("source", F.expr(HOUR_START).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(path)
+
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The final count of every (source, hour) written so far."""
-    updates = spark.read.schema(
-        "source string, window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, batch_id bigint"
-    ).parquet(path)
-    return updates.groupBy("source", "window_start", "window_end").agg(F.max("rows").alias("rows"))
+    """The count of every (source, hour) so far."""
+    counts = spark.read.schema(COUNTS).parquet(path)
+    return counts.groupBy("source", "window_start").agg(F.sum("rows").alias("rows")).select(
+        "source", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "rows"
+    )

@@ -43,7 +43,9 @@ BATCH_RECORD = "batch_id long, seen timestamp_ntz, touched array<date>, emitted
 
 
 def close_of(date: dt.date, hour: int = schemas.RUN_HOUR) -> dt.datetime:
-    """When the daily run for ``date`` starts, as a Python value."""
+    """When the daily run for ``date`` starts, as a Python value; the last possible date never closes."""
+    if date == dt.date.max:
+        return dt.datetime.max
     return dt.datetime.combine(date + dt.timedelta(days=1), dt.time(hour))
 
 
