@@ -18,7 +18,7 @@ split at white space; a shorter text is one run). Two documents link when
    keys it has, and no pair is ever written out.
 3. **Verification.** Tasks intersect whole sets within a cell. A large cell is
    dealt in blocks, every two of which meet in one task, so memory stays
-   bounded. Tasks return a spanning forest of the links they find.
+   bounded. Tasks return one link from each set to the first of its group.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _keyed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _links_between(ids: np.ndarray, sets: list[np.ndarray], left: int, percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links of a block.
+    """The links of a block, as one from each set to the first of its group.
 
     With ``left`` > 0, only sets before that position are compared with later ones.
     """
@@ -130,13 +130,10 @@ def _links_between(ids: np.ndarray, sets: list[np.ndarray], left: int, percent:
             x = parent[x]
         return x
 
-    forest = []
     for i, j in np.argwhere((100 * common >= percent * either) & (common > 0)).tolist():
         a, b = root(i), root(j + left)
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-            forest.append((int(ids[i]), int(ids[j + left])))
-    return forest
+        parent[max(a, b)] = min(a, b)
+    return [(int(ids[i]), int(ids[root(i)])) for i in range(len(sets)) if root(i) != i]
 
 
 def near_duplicates(
@@ -153,8 +150,8 @@ def near_duplicates(
     classes = described.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"))
 
     # Cells: documents that are connected through keys; of equal sets, the smallest id stands for all.
-    before = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
-    together = _keyed(texts, width, percent).select(F.col("id").alias("a"), before.alias("b")).where("a <> b")
+    leader = F.min("id").over(Window.partitionBy("key"))
+    together = _keyed(texts, width, percent).select(F.col("id").alias("a"), leader.alias("b")).where("a <> b")
     cells = connected_components(together)
     cells = cells.union(cells.select("component", "component").distinct())
     cells = staged(cells.join(classes.select(F.col("id").alias("node")), "node", "left_semi"), "cells")
