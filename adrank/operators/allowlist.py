@@ -42,6 +42,11 @@ class ActiveAdvertisers:
         self.hot_share = hot_share
         self._small: bool | None = None
 
+    @classmethod
+    def of(cls, advertisers: DataFrame | ActiveAdvertisers) -> ActiveAdvertisers:
+        """The filter for a table of listed ids; a filter is returned as it is."""
+        return advertisers if isinstance(advertisers, cls) else cls(advertisers)
+
     @property
     def small(self) -> bool:
         """Whether the list is proven small enough to broadcast.

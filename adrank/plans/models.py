@@ -50,9 +50,7 @@ def _active(advertisers: DataFrame | ActiveAdvertisers | None):
     """The allow-list filter; ``None`` means the logs hold only listed advertisers."""
     if advertisers is None:
         return _AlreadyFiltered()
-    if isinstance(advertisers, ActiveAdvertisers):
-        return advertisers
-    return ActiveAdvertisers(advertisers)
+    return ActiveAdvertisers.of(advertisers)
 
 
 def _scored_products(ads_views: DataFrame, active: ActiveAdvertisers) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adrank.streaming.batches import write_batch
+
 # The hour is cut off without a time-zone conversion, so windows start on whole hours everywhere.
 HOUR_START = "logged_at - make_dt_interval(0, 0, minute(logged_at), extract(SECOND FROM logged_at))"
 COUNTS = "source string, window_start timestamp_ntz, rows bigint, batch_id bigint"
@@ -29,9 +31,7 @@ def start_hourly_counts(
         counts = batch.groupBy("source", F.expr(HOUR_START).alias("window_start")).agg(
             F.count(F.lit(1)).alias("rows")
         )
-        counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(path)
+        write_batch(counts, path, batch_id)
 
     return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 

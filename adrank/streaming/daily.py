@@ -6,18 +6,20 @@ The stream's progress is the greatest ``logged_at`` seen, over all rows.
 
 Each micro-batch (``foreachBatch``):
 
-1. splits the batch's usable, active rows into on-time and late rows;
-2. writes the on-time rows' partial counts per (date, advertiser, product)
-   and the late rows, partitioned by batch id, so a replayed batch
-   overwrites its own output;
-3. finds dates whose run instant is at or before the progress and that were
-   not emitted yet, sums their partial counts over all batches (reading only
-   those dates), ranks them and writes them partitioned by date;
-4. writes a small record of the batch: its greatest ``logged_at``, the dates
-   it counted and the dates it emitted.
-
-State is the partial-count table, which is small next to the logs, and the
-work per batch is proportional to the batch plus the dates that close in it.
+1. reads the record of the batch before: the progress and the dates that have
+   counts but haven't closed;
+2. splits the batch's usable, active rows: late rows and on-time rows that are
+   delivered after their date closed go to side tables, the others are counted
+   per (date, advertiser, product);
+3. sums the counts of the dates that close now, reading only those dates, ranks
+   them and writes them partitioned by date;
+4. writes its own record. A batch that has one is done, so running it again
+   after a restart closes no date twice.
+
+Every table is partitioned by batch id (the rankings by date), so a batch that
+stopped half-way replaces its own output. The work per batch is proportional
+to the batch plus the dates that close in it, however many batches ran before.
+The state folder and the stream's checkpoint belong together.
 """
 
 from __future__ import annotations
@@ -35,11 +37,10 @@ from adrank.operators import ActiveAdvertisers, top_k_per_group, usable_ad_rows,
 from adrank.plans import models
 from adrank.plans.store import ModelStore
 from adrank.session import ensure_checkpoint_dir
+from adrank.streaming.batches import write_batch
 
-
-# One record per micro-batch: its greatest logged_at, the dates it counted
-# and the dates it emitted.
-BATCH_RECORD = "batch_id long, seen timestamp_ntz, touched array<date>, emitted array<date>"
+# What a micro-batch leaves to the next: the greatest logged_at so far and the dates still to close.
+BATCH_RECORD = "seen timestamp_ntz, open array<date>"
 
 
 def close_of(date: dt.date, hour: int = schemas.RUN_HOUR) -> dt.datetime:
@@ -49,10 +50,6 @@ def close_of(date: dt.date, hour: int = schemas.RUN_HOUR) -> dt.datetime:
     return dt.datetime.combine(date + dt.timedelta(days=1), dt.time(hour))
 
 
-def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
-
-
 class DailyRanking:
     """One model's daily ranking maintained from a log stream."""
 
@@ -60,7 +57,7 @@ class DailyRanking:
         self,
         spark: SparkSession,
         model: str,
-        advertiser_ids: DataFrame,
+        advertiser_ids: DataFrame | ActiveAdvertisers,
         folder: str,
         k: int = schemas.TOP_K,
         on_close: Callable[[DataFrame, list[dt.date]], None] | None = None,
@@ -69,7 +66,7 @@ class DailyRanking:
             raise ValueError(f"unknown model {model!r}")
         self.spark = spark
         self.model = model
-        self.active = ActiveAdvertisers(advertiser_ids)
+        self.active = ActiveAdvertisers.of(advertiser_ids)
         self.folder = folder.rstrip("/")
         self.k = k
         self.on_close = on_close
@@ -118,67 +115,59 @@ class DailyRanking:
                 return None
             raise
 
-    def _history(self) -> tuple[dt.datetime | None, set[dt.date], set[dt.date]]:
-        """Progress so far, dates with counts, and dates already emitted.
-
-        One small record per batch, so this is bounded by the batches run.
-        """
-        records = self._read("batches", BATCH_RECORD)
-        seen, touched, emitted = None, set(), set()
-        if records is None:
-            return seen, touched, emitted
-        for row in records.collect():
-            if row.seen is not None:
-                seen = row.seen if seen is None else max(seen, row.seen)
-            touched.update(row.touched or [])
-            emitted.update(row.emitted or [])
-        return seen, touched, emitted
+    def _record(self, batch_id: int) -> tuple[dt.datetime | None, set[dt.date]] | None:
+        """The progress and open dates after a batch, or null if it isn't done."""
+        record = self._read(f"batches/batch_id={batch_id}", BATCH_RECORD)
+        row = None if record is None else record.first()
+        return None if row is None else (row.seen, set(row.open))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Count one micro-batch and emit the dates it closes.
+    def _set_aside(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Write rows of listed advertisers to a side table."""
+        write_batch(rows if self.active.small else self.active.keep(rows), self.path(name), batch_id)
 
-        Every write is keyed by ``batch_id`` (or by date, for the output), so a
-        batch replayed after a restart rewrites the same files. The batch's
-        record is written last; until then the batch counts as not done.
-        """
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch and emit the dates it closes."""
+        if self._record(batch_id) is not None:
+            return
+        before = self._record(batch_id - 1) if batch_id else (None, set())
+        if before is None:
+            raise RuntimeError(f"{self.folder} has no record of batch {batch_id - 1}")
+        seen, waiting = before
         batch = batch.persist()
         try:
-            stamp = F.lit(batch_id).cast("long").alias("batch_id")
             rows = self._usable(batch)
-            run = run_instant("date")
-            _overwrite(rows.where(F.col("logged_at") >= run).select("*", stamp), self.path("late"), "batch_id")
-            counts = self._partial_counts(rows.where(F.col("logged_at") < run)).persist()
-            _overwrite(counts.select("*", stamp), self.path("counts"), "date", "batch_id")
-            touched_now = {r.date for r in counts.select("date").distinct().collect()}
-            seen_now = batch.agg(F.max("logged_at")).first()[0]
+            closes = run_instant("date")
+            late = F.coalesce(F.col("logged_at") >= closes, F.lit(False))
+            closed = closes <= F.lit(str(seen)).cast("timestamp_ntz") if seen else F.lit(False)
+            self._set_aside(rows.where(late), "late", batch_id)
+            self._set_aside(rows.where(~late & closed), "after_close", batch_id)
+            counts = self._partial_counts(rows.where(~late & ~closed)).persist()
+            write_batch(counts, self.path("counts"), batch_id, "date")
+            waiting |= {r.date for r in counts.select("date").distinct().collect()}
+            newest = batch.agg(F.max("logged_at")).first()[0]
             counts.unpersist()
         finally:
             batch.unpersist()
 
-        seen, touched, emitted = self._history()
-        if seen_now is not None:
-            seen = seen_now if seen is None else max(seen, seen_now)
-        touched |= touched_now
-        closing = sorted(d for d in touched - emitted if seen is not None and close_of(d) <= seen)
+        seen = max(filter(None, (seen, newest)), default=None)
+        closing = sorted(d for d in waiting if seen is not None and close_of(d) <= seen)
         if closing:
             self._emit(closing)
-        record = self.spark.createDataFrame(
-            [(batch_id, seen_now, sorted(touched_now), closing)], BATCH_RECORD
-        )
-        _overwrite(record, self.path("batches"), "batch_id")
+        record = self.spark.createDataFrame([(seen, sorted(waiting - set(closing)))], BATCH_RECORD)
+        write_batch(record.coalesce(1), self.path("batches"), batch_id)
 
     def _emit(self, closing: list[dt.date]) -> None:
-        counts_schema = (
-            "date date, advertiser_id string, product_id string, click long, impression long, batch_id long"
-            if self.model == schemas.TOP_CTR
-            else "date date, advertiser_id string, product_id string, count long, batch_id long"
-        )
-        counts = self.spark.read.schema(counts_schema).parquet(self.path("counts")).where(
-            F.col("date").isin(closing)
+        measures = "click long, impression long" if self.model == schemas.TOP_CTR else "count long"
+        counts = (
+            self.spark.read.schema(f"date date, advertiser_id string, product_id string, {measures}")
+            .option("basePath", self.path("counts"))
+            .parquet(*[self.path(f"counts/date={date}") for date in closing])
         )
-        ranked = self._rank(counts.drop("batch_id")).persist()
+        ranked = self._rank(counts).persist()
         try:
-            _overwrite(ranked, self.path("output"), "date")
+            ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
+                self.path("output")
+            )
             if self.on_close is not None:
                 self.on_close(ranked, closing)
         finally:
@@ -197,9 +186,17 @@ class DailyRanking:
             return self.spark.createDataFrame([], schema)
         return out.select(*schema.fieldNames())
 
+    def _side_table(self, name: str) -> DataFrame:
+        schema = schemas.TYPED_ADS_VIEWS if self.model == schemas.TOP_CTR else schemas.TYPED_PRODUCT_VIEWS
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+
     def late(self) -> DataFrame:
-        """Usable rows that arrived after their date closed."""
-        return self.spark.read.parquet(self.path("late")).drop("batch_id")
+        """Usable rows logged at or after the daily run of their date."""
+        return self._side_table("late")
+
+    def after_close(self) -> DataFrame:
+        """Usable rows logged in time but delivered after their date closed; reload those dates to count them."""
+        return self._side_table("after_close")
 
 
 def store_loader(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from adrank.functions import parse_event_date, run_instant
 from adrank.operators import ActiveAdvertisers
 from adrank.plans.ingest import split_valid
+from adrank.streaming.batches import write_batch
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition: str | None = None) -> StreamingQuery:
@@ -35,10 +36,19 @@ def start_ingest(
 
 
 def start_filter_active(
-    stream: DataFrame, advertiser_ids: DataFrame, path: str, checkpoint: str
+    stream: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers, path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Pass on only events of listed advertisers (a stream-static semi join)."""
-    return _file_sink(ActiveAdvertisers(advertiser_ids).keep(stream), path, checkpoint)
+    """Pass on only events of listed advertisers, partitioned by ``batch_id``.
+
+    Each micro-batch is filtered as a table of its own, so an allow-list of any
+    size works as it does in the batch job.
+    """
+    active = ActiveAdvertisers.of(advertiser_ids)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(active.keep(batch), path, batch_id)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
 
 def late_rows(ads_stream: DataFrame, views_stream: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from adrank import schemas
+from adrank.operators import ActiveAdvertisers
 from adrank.streaming.arrivals import read_hourly_counts, start_hourly_counts
 from adrank.streaming.daily import DailyRanking
-from adrank.streaming.ingest import start_late_rows
+from adrank.streaming.ingest import start_filter_active, start_late_rows
 
 T = dt.datetime
 
@@ -81,3 +84,42 @@ def test_daily_ranking_emits_closed_dates_once(spark):
         (dt.date(2024, 5, 2), "A", "p1", 0, 1),
     ]
     assert [r.product_id for r in ranking.late().collect()] == ["p3"]
+
+
+def _click(product: str, date: str, logged_at: dt.datetime) -> tuple:
+    return ("A", product, "click", date, logged_at)
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_daily_ranking_keeps_rows_delivered_after_the_close(spark, limit):
+    listed = spark.createDataFrame([("A",), ("B",)], schemas.ADVERTISER_IDS)
+    closed = []
+    ranking = DailyRanking(
+        spark,
+        schemas.TOP_CTR,
+        ActiveAdvertisers(listed, broadcast_limit=limit),
+        _folder(spark),
+        on_close=lambda rows, dates: closed.extend(dates),
+    )
+    batches = [
+        [_click("p1", "2024-05-01", T(2024, 5, 1, 9)), _click("p8", "9999-12-31", T(2024, 5, 1, 9))],
+        [_click("p2", "2024-05-02", T(2024, 5, 2, 17)), ("X", "p7", "click", "2024-05-01", T(2024, 5, 2, 17))],
+        [_click("p3", "2024-05-01", T(2024, 5, 1, 10)), _click("p4", "2024-05-01", T(2024, 5, 3, 15))],
+    ]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, schemas.ADS_VIEWS)
+        ranking.process(batch, number)
+        ranking.process(batch, number)  # as after a restart
+    assert closed == [dt.date(2024, 5, 1)]
+    assert [r.product_id for r in ranking.output().collect()] == ["p1"]
+    assert [r.product_id for r in ranking.after_close().collect()] == ["p3"]
+    assert [r.product_id for r in ranking.late().collect()] == ["p4"]
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_filter_active_stream(spark, limit):
+    folder = _folder(spark)
+    listed = ActiveAdvertisers(spark.createDataFrame([("A",), ("C",)], schemas.ADVERTISER_IDS), broadcast_limit=limit)
+    _drain(start_filter_active(_stream(spark, folder), listed, f"{folder}/out", f"{folder}/cp"))
+    got = spark.read.parquet(f"{folder}/out").select(*schemas.ADS_VIEWS.fieldNames()).collect()
+    assert sorted(map(tuple, got)) == sorted(r for r in FIRST + SECOND if r[0] == "A")
