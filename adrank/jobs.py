@@ -19,6 +19,7 @@ from adrank.plans import exports, ingest, models, refresh, reports, serving, syn
 from adrank.plans.store import ModelStore, incremental_load, seed_store, stored_rows
 from adrank.session import run_folder, run_together
 from adrank.sources.tables import (
+    LogTables,
     read_advertiser_ids,
     read_ads_views,
     read_logs,
@@ -132,6 +133,27 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str | Non
     )
 
 
+def refresh_from_ingested_logs(
+    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Ingest both logs, then run the daily job on just the date partitions it loads.
+
+    By default it catches up the week after the older store's latest date.
+    """
+    folder = run_folder(spark, "refresh_from_ingested_logs")
+    ctr_store, product_store = _stores(spark, data_dir, folder)
+    raw = read_logs(spark, data_dir)
+    ads, views = run_together(
+        lambda: ingest.ingest_ads_views(spark, raw.ads_views, f"{folder}/ads_views", f"{folder}/bad_ads_views"),
+        lambda: ingest.ingest_product_views(
+            spark, raw.product_views, f"{folder}/product_views", f"{folder}/bad_product_views"
+        ),
+    )
+    as_of = as_of or min(ctr_store.mark(), product_store.mark()) + dt.timedelta(days=7)
+    logs = LogTables(raw.advertiser_ids, ads, views)
+    return refresh.daily_refresh(spark, logs, ctr_store, product_store, f"{folder}/staging", as_of)
+
+
 def reload_dates(
     spark: SparkSession,
     data_dir: str,

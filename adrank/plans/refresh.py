@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.functions import parse_event_date
-from adrank.operators import ActiveAdvertisers
+from adrank.operators import ActiveAdvertisers, event_date
 from adrank.plans import models
-from adrank.plans.store import ModelStore, advance, incremental_load, stored_rows, visible_runs
+from adrank.plans.store import ModelStore, advance, incremental_load, stored_rows
 from adrank.session import run_together
 from adrank.sources.tables import LogTables, read_table
 
@@ -46,23 +45,21 @@ def stage_filtered_logs(
 
     With ``after``/``through`` only rows whose date parses into
     ``after < date <= through`` are kept, so a daily run stages just the
-    dates it loads; the date filter runs in the scan, before the join.
+    dates it loads; the date filter runs in the scan, before the join. Of logs
+    that were ingested into date partitions, only those partitions are read.
     """
     active = ActiveAdvertisers(logs.advertiser_ids)
     ads, views = logs.ads_views, logs.product_views
-    if after is not None or through is not None:
-        in_window = F.lit(True)
-        if after is not None:
-            in_window = in_window & (parse_event_date("date") > F.lit(after))
-        if through is not None:
-            in_window = in_window & (parse_event_date("date") <= F.lit(through))
-        ads, views = ads.where(in_window), views.where(in_window)
+    if after is not None:
+        ads, views = (log.where(event_date(log) > F.lit(after)) for log in (ads, views))
+    if through is not None:
+        ads, views = (log.where(event_date(log) <= F.lit(through)) for log in (ads, views))
     ads, views = models.filter_active(ads, views, active)
     models.write_filtered_logs(ads, views, folder)
     return LogTables(
         advertiser_ids=logs.advertiser_ids,
-        ads_views=read_table(spark, f"{folder}/filtered_ads_views", schemas.ADS_VIEWS),
-        product_views=read_table(spark, f"{folder}/filtered_product_views", schemas.PRODUCT_VIEWS),
+        ads_views=read_table(spark, f"{folder}/filtered_ads_views", ads.schema),
+        product_views=read_table(spark, f"{folder}/filtered_product_views", views.schema),
     )
 
 
@@ -108,10 +105,10 @@ def reload_dates(
     yesterday = _as_date(as_of) - dt.timedelta(days=1)
     chosen = sorted({_as_date(d) for d in dates if _as_date(d) <= yesterday})
     if chosen:
-        in_chosen = parse_event_date("date").isin(chosen)
         active = ActiveAdvertisers(logs.advertiser_ids)
-        ctr_rows = models.top_ctr(logs.ads_views.where(in_chosen), active, k)
-        product_rows = models.top_product(logs.product_views.where(in_chosen), active, k)
+        ctr_rows = models.top_ctr(logs.ads_views.where(event_date(logs.ads_views).isin(chosen)), active, k)
+        views = logs.product_views.where(event_date(logs.product_views).isin(chosen))
+        product_rows = models.top_product(views, active, k)
         top_ctr_store.replace_dates(chosen, ctr_rows)
         top_product_store.replace_dates(chosen, product_rows)
     return stored_rows(top_ctr_store.rows(), top_product_store.rows())
@@ -156,7 +153,7 @@ def replay_daily_loads(
             day = first
             while day <= last:
                 advance(store, run, dates, day, floor, retention_days)
-                visible.extend((day, model, d, r) for d, r in visible_runs(store).items())
+                visible.extend((day, model, d, r) for d, r in store.visible_runs().items())
                 day += dt.timedelta(days=1)
     after_each = spark.createDataFrame(visible, "as_of date, model string, date date, run string")
     counts = None

@@ -7,9 +7,9 @@ A store lives in one folder and is append-only:
     run token, so it never touches files of another write.
 ``commits/``
     A log of what is visible: one row per date and step, with the action
-    ``loaded`` (that run's rows of the date are complete), ``expired`` or
-    ``cleared``. A date is stored when its latest entry is ``loaded``, and
-    its rows are those of the run named there.
+    (``load``, ``reload`` or ``expire``) and the run whose rows of the date are
+    visible from then on. A date is stored when its latest entry names a run;
+    expired dates and dates reloaded without rows have none.
 
 The log is what makes the store safe to rerun. Data is written first and the
 log entry for its dates is appended afterwards in one small file, so a date
@@ -37,9 +37,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from adrank import schemas
 from adrank.sources.tables import empty, with_columns_of
 
-LOADED = "loaded"
-EXPIRED = "expired"
-CLEARED = "cleared"
+LOAD = "load"
+RELOAD = "reload"
+EXPIRE = "expire"
 
 COMMIT_LOG = StructType(
     [
@@ -68,9 +68,9 @@ class ModelStore:
         self.path = path.rstrip("/")
         self.model = model
         self.schema = schemas.MODEL_SCHEMAS[model]
-        # Latest action and sequence per date, read once from the log and then
-        # kept up to date by this writer; a store has a single writer.
-        self._state: dict[dt.date, tuple[str, str | None]] | None = None
+        # The visible run per date, read once from the log and then kept up to
+        # date by this writer; a store has a single writer.
+        self._state: dict[dt.date, str | None] | None = None
         self._seq: int | None = None
         self._buffer: list[tuple] | None = None
 
@@ -84,7 +84,8 @@ class ModelStore:
 
     # Reading -----------------------------------------------------------------
 
-    def _log(self) -> DataFrame | None:
+    def log(self) -> DataFrame | None:
+        """The commit log, or None when nothing was ever stored."""
         try:
             return self.spark.read.schema(COMMIT_LOG).parquet(self.log_path)
         except AnalysisException as error:
@@ -92,16 +93,16 @@ class ModelStore:
                 return None
             raise
 
-    def _load_state(self) -> dict[dt.date, tuple[str, str | None]]:
+    def _load_state(self) -> dict[dt.date, str | None]:
         if self._state is None:
-            log = self._log()
+            log = self.log()
             self._state, self._seq = {}, 0
             if log is not None:
                 latest = log.groupBy("date").agg(
-                    F.max_by(F.struct("action", "run"), "seq").alias("last"), F.max("seq").alias("seq")
+                    F.max_by("run", "seq").alias("run"), F.max("seq").alias("seq")
                 )
                 for row in latest.collect():
-                    self._state[row.date] = (row["last"]["action"], row["last"]["run"])
+                    self._state[row.date] = row.run
                     self._seq = max(self._seq, row.seq)
         return self._state
 
@@ -110,16 +111,25 @@ class ModelStore:
         self._state = self._seq = None
 
     def stored_dates(self) -> list[dt.date]:
-        """Dates whose latest log entry is ``loaded``, ascending.
+        """Dates whose latest log entry names a run, ascending.
 
         The log holds a few entries per date, so this list is small and bounded
         by the number of dates ever loaded.
         """
-        return sorted(d for d, (action, _) in self._load_state().items() if action == LOADED)
+        return sorted(self.visible_runs())
+
+    def visible_runs(self) -> dict[dt.date, str]:
+        """The run whose rows are visible for each stored date."""
+        return {d: run for d, run in self._load_state().items() if run is not None}
+
+    def last_step(self) -> int:
+        """The number of the latest step in the log, 0 before the first."""
+        self._load_state()
+        return self._seq
 
     def rows(self) -> DataFrame:
         """The stored rows: only the visible run's partition of each stored date is read."""
-        visible = {d: run for d, (action, run) in self._load_state().items() if action == LOADED}
+        visible = self.visible_runs()
         if not visible:
             return empty(self.spark, self.schema)
         data_schema = StructType([*self.schema.fields, StructField("run", StringType())])
@@ -137,20 +147,19 @@ class ModelStore:
 
     # Writing -----------------------------------------------------------------
 
-    def _append_log(self, action: str, dates: Iterable[dt.date], run: str | None = None) -> None:
-        dates = sorted(set(dates))
-        if not dates:
+    def _append_log(self, action: str, runs: dict[dt.date, str | None]) -> None:
+        """Record one step: from now on each date shows the rows of its run, or none."""
+        if not runs:
             return
         state = self._load_state()
         seq = self._seq + 1
-        entries = [(seq, action, d, run) for d in dates]
+        entries = [(seq, action, d, run) for d, run in sorted(runs.items())]
         if self._buffer is not None:
             self._buffer.extend(entries)
         else:
             self._write_log(entries)
         self._seq = seq
-        for d in dates:
-            state[d] = (action, run)
+        state.update(runs)
 
     def _write_log(self, entries: list[tuple]) -> None:
         # One file per write, so everything in it becomes visible at once.
@@ -207,7 +216,7 @@ class ModelStore:
 
     def commit(self, run: str, dates: Iterable[dt.date]) -> None:
         """Make a run's fully written dates visible."""
-        self._append_log(LOADED, dates, run)
+        self._append_log(LOAD, dict.fromkeys(dates, run))
 
     def put(self, rows: DataFrame) -> list[dt.date]:
         """Write rows and make their dates visible; returns the dates written."""
@@ -218,7 +227,7 @@ class ModelStore:
     def expire_through(self, cutoff: dt.date) -> list[dt.date]:
         """Remove stored dates on or before ``cutoff``; returns them."""
         expired = [d for d in self.stored_dates() if d <= cutoff]
-        self._append_log(EXPIRED, expired)
+        self._append_log(EXPIRE, dict.fromkeys(expired))
         return expired
 
     def replace_dates(self, dates: Iterable[dt.date], rows: DataFrame) -> None:
@@ -229,9 +238,8 @@ class ModelStore:
         dates = sorted({_as_date(d) for d in dates})
         if not dates:
             return
-        written = set(self.put(rows.where(F.col("date").isin(dates))))
-        stored = set(self.stored_dates())
-        self._append_log(CLEARED, [d for d in dates if d not in written and d in stored])
+        run, written = self.write_data(rows.where(F.col("date").isin(dates)))
+        self._append_log(RELOAD, {d: run if d in written else None for d in dates})
 
 
 def incremental_load(
@@ -280,11 +288,6 @@ def advance(
     store.expire_through(yesterday - dt.timedelta(days=retention_days))
 
 
-def visible_runs(store: ModelStore) -> dict[dt.date, str]:
-    """The run whose rows are visible for each stored date."""
-    return {d: run for d, (action, run) in store._load_state().items() if action == LOADED}
-
-
 def seed_store(store: ModelStore, snapshot: DataFrame) -> ModelStore:
     """Load a snapshot of stored rankings (e.g. a shipped table) into an empty store."""
     store.put(snapshot)
