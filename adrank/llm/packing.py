@@ -7,11 +7,11 @@ at most ``capacity`` different lengths. So the problem is solved on the counts
 per length: a table of bounded size, whatever the corpus holds.
 
 The solver is a bin completion search. It takes the longest remaining length,
-lists the fillings that could complete its sequence and that no other filling
-dominates, and applies one to as many sequences at once as the counts allow.
-The waste a solution may still make is what the best one so far makes less one
-sequence; branches beyond it are pruned. The first incumbent is best fit
-decreasing. The solution is a short list of patterns, each with its number of
+goes through all fillings that could complete its sequence and that no other
+filling dominates, and applies each to as many sequences at once as the counts
+allow, then to fewer. The waste a solution may still make is what the best one
+so far makes less one sequence; branches beyond it are pruned. The first
+incumbent is best fit decreasing. The solution is a short list of patterns, each with its number of
 sequences. Every piece then finds its place from its rank among the pieces of
 its length, which tasks number on their own and offset by counts.
 """
@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -42,8 +43,9 @@ REMEMBERED = 700_000
 TOGETHER = 5_000
 # Text is tokenised in slices of about this many bytes, in which each word is looked up once.
 SLICE_BYTES = 8_000_000
-BRANCHES = 3
-TRIES = 40
+# Fillings that the search looks at before it settles for the best solution so far.
+STEPS = 20_000
+DESCENTS = 40
 
 
 class WordTokenizer:
@@ -166,79 +168,98 @@ class Pattern:
     times: int
 
 
-def fillings(room: int, counts: np.ndarray, branches: int = BRANCHES) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room``, least waste first, then fewest and longest pieces.
+def fillings(
+    room: int, counts: np.ndarray, most_waste: int, after: tuple[int, ...] | None = None
+) -> Iterator[tuple[int, ...]]:
+    """Every way to fill ``room`` that wastes at most ``most_waste``, found one by one.
 
-    Of two fillings with equal waste, the one whose pieces can be merged from
-    the other's dominates, so fewer and longer pieces come first.
+    Least waste comes first, then the longest pieces. With ``after``, only what
+    follows that filling in this order is listed.
     """
-    sizes = np.flatnonzero(counts[: room + 1])
-    if not len(sizes):
-        return [()]
-    found = {(int(sizes[-1]),)}
-    twice = counts[sizes] > 1
-
-    def pair(space: int, taken: int = 0) -> tuple[int, ...]:
-        """The two sizes that leave the least of ``space``, the longer as long as possible."""
-        partner = np.searchsorted(sizes, np.minimum(space - sizes, sizes), side="right") - 1
-        short_of = (partner >= 0) & (space >= sizes)
-        partner = np.maximum(partner, 0)
-        same = partner == np.arange(len(sizes))
-        spare = np.where(sizes == taken, 1, 0)
-        ok = short_of & (~same | (counts[sizes] > 1 + spare)) & (counts[sizes] > spare)
-        ok &= counts[sizes[partner]] > (sizes[partner] == taken)
-        if not ok.any():
-            return ()
-        sums = np.where(ok, sizes + sizes[partner], -1)
-        best = len(sums) - 1 - int(sums[::-1].argmax())
-        return int(sizes[best]), int(sizes[partner[best]])
-
-    if any(twice) or len(sizes) > 1:
-        found.add(pair(room))
-    for longest in sizes[::-1][:branches].tolist():
-        rest = pair(room - longest, longest)
-        if rest:
-            found.add(tuple(sorted((longest, *rest), reverse=True)))
-    ranked = sorted((f for f in found if f), key=lambda f: (-sum(f), len(f), tuple(-x for x in f)))
-    return ranked[:branches]
-
-
-def _complete(counts: np.ndarray, capacity: int, choose: Iterator[int] | None, allowed: int) -> list[Pattern] | None:
-    """One descent of the search; None once its waste is beyond ``allowed``.
-
-    Without ``choose`` every sequence is filled best fit: the longest piece that fits, again and again.
+    sizes = np.flatnonzero(counts[: room + 1]).tolist()
+    copies = [min(n, room // size) for size, n in zip(sizes, counts[sizes].tolist(), strict=True)]
+    # Bit n of reach[i] tells whether pieces of the i smallest lengths can add up to n, so no attempt is in vain.
+    reach, within = [1], (1 << room + 1) - 1
+    for size, left in zip(sizes, copies, strict=True):
+        sums, some = reach[-1], 1
+        while left:
+            some = min(some, left)
+            sums |= sums << some * size
+            left, some = left - some, 2 * some
+        reach.append(sums & within)
+
+    def exact(total: int, among: int, below: tuple[int, ...] | None) -> Iterator[tuple[int, ...]]:
+        """Pieces of the ``among`` smallest lengths that add up to ``total``, in falling order from ``below``."""
+        if not total:
+            if below is None:
+                yield ()
+            return
+        among = min(among, bisect_right(sizes, min(total, below[0]) if below else total))
+        while among and reach[among] >> total & 1:
+            among -= 1
+            size = sizes[among]
+            most, given = min(copies[among], total // size), 0
+            if below and below[0] == size:
+                given = below.count(size)
+                most = min(most, given)
+            for n in range(most, 0, -1):
+                if reach[among] >> total - n * size & 1:
+                    for rest in exact(total - n * size, among, below[n:] if n == given else None):
+                        yield (size,) * n + rest
+
+    first = 0 if after is None else room - sum(after)
+    for waste in range(first, min(most_waste, room) + 1):
+        yield from exact(room - waste, len(sizes), after if waste == first else None)
+
+
+def dominated(filling: tuple[int, ...], room: int, counts: np.ndarray) -> bool:
+    """Whether a piece left over could take the place of some pieces of ``filling`` that fit where it would go.
+
+    The exchange costs no sequence, and what it leads to comes earlier among the :func:`fillings`.
     """
-    counts, made, waste = counts.copy(), [], 0
-    longest = capacity
-    while True:
-        while longest and not counts[longest]:
-            longest -= 1
-        if not longest:
-            return made
-        own = [longest]
-        counts[longest] -= 1
-        room = capacity - longest
-        while room:
-            if choose is None:
-                fits = np.flatnonzero(counts[1 : room + 1])
-                filling = (int(fits[-1]) + 1,) if len(fits) else ()
-            else:
-                options = fillings(room, counts)
-                filling = options[min(next(choose), len(options) - 1)]
-            if not filling:
-                break
-            for size in filling:
-                counts[size] -= 1
-            own += filling
-            room -= sum(filling)
-        need = {size: own.count(size) for size in own}
-        times = 1 + min(int(counts[size]) // n for size, n in need.items())
-        for size, n in need.items():
-            counts[size] -= n * (times - 1)
-        waste += room * times
-        made.append(Pattern(tuple(sorted(own, reverse=True)), times))
-        if waste - room > allowed:  # the last sequence may always be part empty
-            return None
+    one, more = 0, 1  # sums of one piece, and of none or several
+    for size in filling:
+        more |= (more & ~1 | one) << size
+        one |= 1 << size
+    waste, reached = room - sum(filling), 0
+    one <<= 1  # a piece for another of its length changes nothing
+    for sums, extra in ((more, waste), (one, waste - 1)):
+        done = 0
+        while done < extra:
+            step = min(done + 1, extra - done)
+            sums |= sums << step
+            done += step
+        reached |= sums if extra >= 0 else 0
+    reached &= ~1
+    while reached:
+        size = (reached & -reached).bit_length() - 1
+        if size > room:
+            return False
+        if counts[size] > filling.count(size):
+            return True
+        reached &= reached - 1
+    return False
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
+    """Every sequence filled with the longest piece that fits, again and again."""
+    counts, made = counts.copy(), []
+    while counts.any():
+        own, room = [], capacity
+        while len(fits := np.flatnonzero(counts[: room + 1])):
+            own.append(int(fits[-1]))
+            counts[own[-1]] -= 1
+            room -= own[-1]
+        times = 1 + _times(own, counts)
+        for size in own:
+            counts[size] -= times - 1
+        made.append(Pattern(tuple(own), times))
+    return made
+
+
+def _times(lengths: Sequence[int], counts: np.ndarray) -> int:
+    """How many sequences with pieces of these lengths the counts allow."""
+    return min(int(counts[size]) // lengths.count(size) for size in set(lengths))
 
 
 def least_sequences(counts: np.ndarray, capacity: int) -> int:
@@ -258,26 +279,83 @@ def least_sequences(counts: np.ndarray, capacity: int) -> int:
     return int((large + np.maximum(0, -(-(small - room) // capacity))).max())
 
 
-def solve(counts: np.ndarray, capacity: int = CAPACITY, tries: int = TRIES) -> list[Pattern]:
-    """Patterns that hold ``counts[n]`` pieces of every length ``n`` in few sequences.
+def solve(counts: np.ndarray, capacity: int = CAPACITY, steps: int = STEPS) -> list[Pattern]:
+    """Patterns that hold ``counts[n]`` pieces of every length ``n`` in as few sequences as can be found.
 
-    Stops at the lower bound of :func:`least_sequences`, or after
-    ``tries`` descents; what has been found by then is a full solution.
+    The result is the least possible if it reaches :func:`least_sequences` or
+    the search ends by itself. Bin packing can take longer than anyone may wait,
+    so the search stops after ``steps`` fillings with the best full solution so
+    far. At most half of them go to single descents that leave the best filling now
+    and then, since they find good solutions far from the first one.
     """
-    total = int((counts * np.arange(len(counts))).sum())
-    bound = least_sequences(counts, capacity)
-    used = lambda patterns: sum(p.times for p in patterns)
-    best = _complete(counts, capacity, None, capacity * (int(counts.sum()) + 1))
-    rng = np.random.default_rng(0)
-    for attempt in range(tries):
-        if used(best) <= bound:
+    bound, best = least_sequences(counts, capacity), _best_fit(counts, capacity)
+    rng, half = np.random.default_rng(0), steps // 2
+    for descent in range(DESCENTS):
+        if steps > half and sum(p.times for p in best) > bound:
+            best, steps = _search(counts, capacity, best, bound, steps, rng if descent else None, once=True)
+    return _search(counts, capacity, best, bound, steps)[0]
+
+
+def _search(
+    counts: np.ndarray,
+    capacity: int,
+    best: list[Pattern],
+    bound: int,
+    steps: int,
+    rng: np.random.Generator | None = None,
+    once: bool = False,
+) -> tuple[list[Pattern], int]:
+    """The best solution found and the steps left; with steps left and without ``once``, none is better.
+
+    With ``rng`` some fillings are passed over; with ``once`` the first dead end is the last.
+    """
+    counts, total = counts.copy(), int((counts * np.arange(len(counts))).sum())
+    least = sum(p.times for p in best)
+    path: list[Pattern] = []
+    last: tuple[int, ...] = ()
+    used = waste = 0
+    while least > bound and steps > 0:
+        steps -= 1
+        allowed = (least - 1) * capacity - total - waste
+        left = np.flatnonzero(counts)
+        chosen = None
+        if not len(left) and used < least:
+            best, least = path.copy(), used
+        elif len(left) and allowed >= 0 and used + least_sequences(counts, capacity) < least:
+            longest = int(left[-1])
+            room = capacity - longest
+            counts[longest] -= 1
+            # Sequences with the same longest piece come in the order of their fillings, so none is tried in two orders.
+            after = last[1:] if last[:1] == (longest,) and not rng else None
+            for filling in fillings(room, counts, allowed, after):
+                steps -= 1
+                if not dominated(filling, room, counts):
+                    chosen = (longest, *filling)
+                    if not rng or rng.random() > 0.1:
+                        break
+                if steps <= 0:
+                    break
+            counts[longest] += 1
+        if chosen:
+            spare = capacity - sum(chosen)
+            times = _times(chosen, counts)
+            path.append(Pattern(chosen, min(times, allowed // spare) if spare else times))
+            change = path[-1].times
+        elif path and not once:
+            # One sequence less of the last pattern, then what follows it.
+            pattern = path.pop()
+            chosen, change = pattern.lengths, -pattern.times
+            if pattern.times > 1:
+                path.append(Pattern(chosen, pattern.times - 1))
+                change = -1
+        else:
             break
-        # The first descent takes the best filling everywhere, later ones leave it now and then.
-        turns = iter(lambda a=attempt: int(a > 0 and rng.random() < 0.1) * int(rng.integers(1, BRANCHES)), None)
-        found = _complete(counts, capacity, turns, (used(best) - 1) * capacity - total + capacity)
-        if found is not None and used(found) < used(best):
-            best = found
-    return best
+        for size in chosen:
+            counts[size] -= change
+        used += change
+        waste += change * (capacity - sum(chosen))
+        last = chosen
+    return best, steps
 
 
 @dataclass(frozen=True)

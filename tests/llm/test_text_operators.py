@@ -140,6 +140,15 @@ def test_packing_solver_places_every_piece():
     assert packing.least_sequences(np.bincount([60] * 6 + [40], minlength=101), 100) == 6
 
 
+def test_packing_finds_exact_fillings_of_many_pieces():
+    for k in (1, 50, 100_000):
+        counts = np.zeros(2049, dtype=int)
+        counts[[848, 300, 512]] = k, 4 * k, 4 * k
+        assert sum(p.times for p in packing.solve(counts)) == 2 * k
+    found = list(packing.fillings(12, np.bincount([8, 5, 4, 4, 4, 3, 3]), 0))
+    assert found == [(8, 4), (5, 4, 3), (4, 4, 4)]
+
+
 def test_language_on_held_out_texts(spark, odd_docs):
     rng = random.Random(2)
     sounds = {"aa": "ka to mi re", "bb": "zu xo qui wey", "cc": "ño éa ün ça"}
