@@ -4,7 +4,9 @@ Only whole documents are labelled. Each sentence gets a probability from a
 logistic model over its words, and a document is toxic if at least one of its
 sentences is (noisy-or): ``1 - product(1 - p)``. Fitting that against the
 document labels teaches the model which sentences carry the toxicity, so it
-can also point at them.
+can also point at them. Only sentences with a telling word count one by one. All
+others of a document share one base rate, or else any text would become toxic by
+its length.
 
 Fitting has two steps. Over all labelled documents, tasks count in how many
 toxic and other documents each word bucket occurs, and the most telling buckets
@@ -68,40 +70,53 @@ def sentences_of(part: pa.Array) -> Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of every word bucket, and the bias of a sentence."""
+    """Weight of every word bucket, the bias of a sentence with a telling word, and that of a document."""
 
     weights: np.ndarray
     bias: float
+    base: float
 
     def sentence_doubt(self, found: Sentences) -> np.ndarray:
-        """Minus the log-probability that each sentence is harmless."""
+        """Minus the log-probability that each sentence is harmless; 0 without a telling word."""
         if not len(found.row):
             return np.zeros(0)
         begins = np.searchsorted(found.of_word, np.arange(len(found.row)))
-        return np.logaddexp(0, np.add.reduceat(self.weights[found.buckets], begins) + self.bias)
+        weights = self.weights[found.buckets]
+        telling = np.logical_or.reduceat(weights != 0, begins)
+        return np.where(telling, np.logaddexp(0, np.add.reduceat(weights, begins) + self.bias), 0)
+
+    def document_doubt(self, found: Sentences, doubt: np.ndarray, size: int) -> np.ndarray:
+        """Minus the log-probability that each of ``size`` texts is harmless; 0 without words."""
+        worded = np.bincount(found.row, minlength=size) > 0
+        return np.bincount(found.row, doubt, minlength=size) + worded * np.logaddexp(0, self.base)
 
 
 def fit_noisy_or(
     row: np.ndarray, label: np.ndarray, of_word: np.ndarray, feature: np.ndarray, size: int, steps: int = 300
-) -> tuple[np.ndarray, float]:
-    """Weights and bias that fit document labels: sentence ``i`` is in document ``row[i]``.
+) -> tuple[np.ndarray, float, float]:
+    """Weights, bias and base that fit document labels: sentence ``i`` is in document ``row[i]``.
 
-    ``of_word`` and ``feature`` give the sentence and feature of every word.
+    ``of_word`` and ``feature`` give the sentence and feature of every word;
+    sentences without any only add to the base of their document.
     Full-batch gradient steps with Adam and a small L2 penalty.
     """
-    theta = np.zeros(size + 1)
-    theta[-1] = -7.0
+    worded = np.bincount(row, minlength=len(label)) > 0
+    telling, of_word = np.unique(of_word, return_inverse=True)
+    row = row[telling]
+    theta = np.zeros(size + 2)
+    theta[-2:] = -7.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        logits = theta[-1] + np.bincount(of_word, theta[feature], minlength=len(row))
-        doubt = np.bincount(row, np.logaddexp(0, logits), minlength=len(label))
+        logits = theta[-2] + np.bincount(of_word, theta[feature], minlength=len(row))
+        doubt = np.bincount(row, np.logaddexp(0, logits), minlength=len(label)) + worded * np.logaddexp(0, theta[-1])
         slope = np.where(label == 1, -1 / np.expm1(np.clip(doubt, 1e-9, 50)), 1.0) / len(label)
         push = slope[row] / (1 + np.exp(-np.clip(logits, -50, 50)))
-        grad = np.append(np.bincount(feature, push[of_word], minlength=size), push.sum()) + PENALTY * theta
+        base = slope[worded].sum() / (1 + np.exp(-theta[-1]))
+        grad = np.concatenate([np.bincount(feature, push[of_word], minlength=size), [push.sum(), base]]) + PENALTY * theta
         first += 0.1 * (grad - first)
         second += 0.001 * (grad**2 - second)
         theta -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
-    return theta[:-1], float(theta[-1])
+    return theta[:-2], float(theta[-2]), float(theta[-1])
 
 
 def train(
@@ -147,7 +162,8 @@ def train(
     n_other, n_toxic = int(totals["other"].sum()), int(totals["toxic"].sum())
     if not n_other or not n_toxic:
         share = min(max(n_toxic / max(n_other + n_toxic, 1), 1e-6), 1 - 1e-6)
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS), float(np.log(share / (1 - share))))
+        base = float(np.log(share / (1 - share)))
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS), base, base)
     words = sums[sums["bucket"] >= 0]
     a, b = words["toxic"].to_numpy(float), words["other"].to_numpy(float)
     pooled = (a + b) / (n_toxic + n_other)
@@ -186,7 +202,7 @@ def train(
     sizes = sample["sentences"].to_numpy()
     lists = sample["of_word"].combine_chunks()
     base = np.repeat(np.cumsum(sizes) - sizes, lists.value_lengths().to_numpy())
-    weights, bias = fit_noisy_or(
+    weights, bias, base_rate = fit_noisy_or(
         np.repeat(np.arange(len(sizes)), sizes),
         sample["label"].to_numpy(),
         base + lists.flatten().to_numpy(),
@@ -195,7 +211,7 @@ def train(
     )
     full = np.zeros(1 << BUCKET_BITS)
     full[telling] = weights
-    return ToxicityModel(full, bias)
+    return ToxicityModel(full, bias, base_rate)
 
 
 def score_toxicity(
@@ -228,7 +244,7 @@ def score_toxicity(
             for first, part in slices(batch.column(0)):
                 found = sentences_of(part)
                 doubt = shared.value.sentence_doubt(found)
-                total = -np.expm1(-np.bincount(found.row, doubt, minlength=len(part)))
+                total = -np.expm1(-shared.value.document_doubt(found, doubt, len(part)))
                 scores[first : first + len(part)] = np.clip(total, 0, 1)
                 for row in np.flatnonzero(total >= 0.5).tolist():
                     begin, end = np.searchsorted(found.row, [row, row + 1])

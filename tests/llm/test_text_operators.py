@@ -183,6 +183,21 @@ def test_toxicity_finds_documents_and_sentences(spark, odd_docs):
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, one_sided).collect())
 
 
+def test_long_clean_texts_are_not_toxic_by_their_length(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        sentences = [prose(rng, 8) for _ in range(5)]
+        if i % 4 == 0 and i % 40:  # some toxic texts hold no telling word
+            sentences[3] = f"you blargh {prose(rng, 3)}"
+        rows.append((i, ". ".join(sentences) + ".", int(i % 4 == 0)))
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    clean = ". ".join(prose(rng, 5) for _ in range(20_000))
+    long = spark.createDataFrame([(0, clean), (1, clean + ". you blargh")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(long, model).collect()}
+    assert scores[0] < 0.5 <= scores[1]
+
+
 def test_benchmark_leaks_are_found_and_clean_texts_left(spark, odd_docs):
     rng = random.Random(6)
     items = [(i, prose(rng, 18 + i)) for i in range(20)] + [(90, None), (91, "")]
