@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, reworded ones included.
 
 1. **Passages.** Texts are read as overlapping passages of ``2 * BLOCK`` words,
-   each word weighted by its inverse document frequency over all passages of
-   the corpus; very common words weigh nothing. Only words of the benchmark can
+   each word weighted by its inverse document frequency over all distinct
+   passages of the corpus, so a text doesn't hide by being copied often. Very
+   common words weigh nothing, unless an item has no others. Only words of the benchmark can
    make a passage resemble an item. A passage in which they carry less than
    half of the weight goes no further: an item of at least ``2 * BLOCK`` words
    always fills more than that of some passage.
@@ -147,27 +148,41 @@ class Space:
         return blocks, chosen, np.add.reduceat(terms, np.cumsum(sizes) - sizes, axis=0)
 
 
-def _weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every word bucket over all passages of the corpus."""
+def _weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse document frequency of every word bucket over all distinct blocks, and which buckets are very common."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(1 << BUCKET_BITS, dtype=np.int64), 0
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in slices(batch.column(0)):
                 words = words_of(part, LETTERS)
-                seen += np.bincount((words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(seen))
-                total += int((-(-np.diff(words.first) // BLOCK)).sum())
+                first = blocks_of(words).first
+                sizes = np.diff(np.append(first, len(words.hashes)))
+                # The 16-bit buckets of a block's words side by side are two 64-bit numbers.
+                held = np.zeros((len(first), BLOCK), dtype=np.uint16)
+                held[np.arange(BLOCK) < sizes[:, None]] = words.hashes >> np.uint64(64 - BUCKET_BITS)
+                both = held.view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(sizes.astype(np.int32))], names=["a", "b", "size"]
+                )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, total = np.zeros(1 << BUCKET_BITS, dtype=np.int64), 0
+        for batch in batches:
+            held = np.column_stack([batch.column(k).to_numpy() for k in (0, 1)]).view(np.uint16)
+            seen += np.bincount(held[np.arange(BLOCK) < batch.column(2).to_numpy()[:, None]], minlength=len(seen))
+            total += batch.num_rows
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.append(used, -1)), "n": pa.array(np.append(seen[used], total))})
 
-    sums = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    blocks = docs.select("text").mapInArrow(cut, "a long, b long, size int").distinct()
+    sums = blocks.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     found = sums.toPandas().set_index("bucket")["n"]  # at most one row per bucket
     counts = np.zeros(1 << BUCKET_BITS)
     total = max(int(found.get(-1, 0)), 1)
     found = found[found.index >= 0]
     counts[found.index] = found
     weights = np.log1p(total / (1 + np.minimum(counts, total)))
-    return np.where(counts > max(COMMON * total, 10), 0, weights).astype(np.float32)
+    return weights.astype(np.float32), counts > max(COMMON * total, 10)
 
 
 def _latent_axes(docs: DataFrame, space: Space, items: pa.Array, seed: int = 7) -> np.ndarray:
@@ -246,15 +261,16 @@ def find_leaks(
     ).where("item IS NOT NULL AND text IS NOT NULL")
     names = f"`{id_col}` long, `{item_col}` long, cosine double, copied double"
     words = wanted.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
-    parts, weights, found = -(-words // MOST_WORDS), _weights(texts), spark.createDataFrame([], names)
+    parts, found = -(-words // MOST_WORDS), spark.createDataFrame([], names)
+    weights, common = _weights(texts)
     for part in range(parts):
         own = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
         if own.num_rows:
-            found = found.union(_search(texts, own, weights, names))
+            found = found.union(_search(texts, own, weights, common, names))
     return found
 
 
-def _search(texts: DataFrame, benchmark: pa.Table, weights: np.ndarray, names: str) -> DataFrame:
+def _search(texts: DataFrame, benchmark: pa.Table, weights: np.ndarray, common: np.ndarray, names: str) -> DataFrame:
     """The leaks of a benchmark small enough to be held by every task."""
     column = text_column(pa.concat_arrays(benchmark["text"].chunks))
     words = words_of(column, LETTERS)
@@ -270,6 +286,12 @@ def _search(texts: DataFrame, benchmark: pa.Table, weights: np.ndarray, names: s
     vocabulary = np.unique(words.hashes)
     if not len(vocabulary):
         return texts.sparkSession.createDataFrame([], names)
+    # Common words keep their weight where an item has no others, so that every item is searched for.
+    bucket = words.hashes >> np.uint64(64 - BUCKET_BITS)
+    telling = np.bincount(words.rows, ~common[bucket], minlength=len(items)) > 0
+    common = common.copy()
+    common[bucket[~telling[words.rows]]] = False
+    weights = np.where(common, 0, weights)
     known = np.zeros(1 << BUCKET_BITS, dtype=bool)
     known[vocabulary >> np.uint64(64 - BUCKET_BITS)] = True
     known &= weights > 0

@@ -219,6 +219,18 @@ def test_benchmark_leaks_are_found_and_clean_texts_left(spark, odd_docs):
     assert find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_benchmark_leaks_are_found_however_often_they_occur(spark):
+    rng = random.Random(8)
+    copied, plain = prose(rng, 40), " ".join(rng.choice(VOCABULARY[:30]) for _ in range(32))
+    texts = [copied] * 300 + [prose(rng, 150) for _ in range(100)]
+    # All words of the second item are common everywhere.
+    texts += [" ".join(rng.choice(VOCABULARY[:30]) for _ in range(150)) for _ in range(100)] + [plain]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, copied), (2, plain)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(i, 1) for i in range(300)} | {(500, 2)}
+
+
 def test_shards_fit_and_form_a_directory(spark, odd_docs):
     rows = assign_shards(odd_docs, limit=2000).toPandas()
     sums = rows.groupby("shard")["bytes"].agg(["sum", "size"])
