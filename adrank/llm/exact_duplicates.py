@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adrank.llm.tables import ROW, first_of_groups, numbered
+
 SALTS = 32
 # Characters that don't count when texts are compared.
 IGNORED = (" ", "\n", "\t", "\r", "\x0b", "\x0c")
@@ -75,6 +77,10 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies that :func:`exact_duplicates` marks, all columns kept."""
-    copies = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    """``docs`` without the copies that :func:`exact_duplicates` marks, all columns kept.
+
+    Ids may be null or repeated; one row of each text stays.
+    """
+    rows, chars = numbered(docs), F.length(F.coalesce(F.col(text_col), F.lit("")))
+    groups = exact_duplicates(rows, ROW, text_col).select(ROW, F.col("keep_id").alias("group"))
+    return first_of_groups(rows, groups, -chars, F.col(id_col).isNull(), F.col(id_col))

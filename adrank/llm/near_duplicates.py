@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.llm.components import connected_components
-from adrank.llm.tables import staged
+from adrank.llm.tables import ROW, first_of_groups, numbered, staged
 from adrank.llm.text_arrays import mix, shingles_of, slices, words_of
 
 # Most neighbouring runs in a combination.
@@ -143,9 +143,32 @@ def near_duplicates(
 
     ``component_id`` is the smallest id that links lead to, the document's own
     included. Documents without words (null, empty or blank texts) have 0 runs
-    and link with nothing. Ids must be unique integers; other columns are ignored.
+    and link with nothing. Ids are integers and may be null or repeated: every
+    row has its own result, and a group without any id has a null component.
+    Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")))
+    groups = staged(_groups(rows.select(F.col(ROW).alias("id"), "text"), width, percent), "groups")
+    found = groups.join(rows.select(ROW, "id"), ROW)
+    # Most groups are single rows, which need no aggregation.
+    shared = groups.where(f"{ROW} <> group").select("group").distinct()
+    smallest = found.join(shared, "group", "left_semi").groupBy("group").agg(F.min("id").alias("smallest"))
+    component = F.coalesce("smallest", "id").alias("component_id")
+    return found.join(smallest, "group", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that with the smallest id; ids may be null or repeated."""
+    rows = numbered(docs)
+    texts = rows.select(F.col(ROW).alias("id"), F.col(text_col).cast("string").alias("text"))
+    groups = _groups(texts, width, percent).select(ROW, "group")
+    return first_of_groups(rows, groups, F.col(id_col).isNull(), F.col(id_col))
+
+
+def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per :func:`numbered` row its number, ``n`` runs and ``group``, the smallest number that links lead to."""
     described = staged(_described(texts, width), "sets")
     classes = described.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"))
 
@@ -197,5 +220,5 @@ def near_duplicates(
         .join(labels, ["low", "high"])
         .select("id", "n", "component_id")
         .union(described.where("n = 0").select("id", "n", "id"))
-        .toDF(id_col, "n_shingles", "component_id")
+        .toDF(ROW, "n", "group")
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrank.session import run_folder
 from adrank.sources.tables import table_path
@@ -13,6 +14,23 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# A number that tells rows apart whose ids are null or repeated.
+ROW = "_row"
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a :data:`ROW` number per row, written so that it stays the same."""
+    return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def first_of_groups(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """Of every group the first :func:`numbered` row in some order; ``groups`` has each row's number and ``group``."""
+    keys = [key.alias(f"k{i}") for i, key in enumerate(order)]
+    ranked = rows.select(ROW, F.struct(*keys, ROW).alias("rank")).join(groups, ROW)
+    first = ranked.groupBy("group").agg(F.min("rank").alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    return rows.join(first, ROW, "left_semi").drop(ROW)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adrank.llm import packing, toxicity
 from adrank.llm.decontamination import find_leaks
 from adrank.llm.exact_duplicates import drop_exact_duplicates
-from adrank.llm.near_duplicates import near_duplicates
+from adrank.llm.near_duplicates import drop_near_duplicates
 from adrank.llm.tables import read, staged
 
 
@@ -33,8 +33,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word runs."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from adrank.llm import language, packing, toxicity
 from adrank.llm.components import connected_components
 from adrank.llm.conversations import format_conversations, read_turns
@@ -98,6 +99,20 @@ def test_near_duplicates_deal_large_cells_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_null_and_repeated_ids_lose_and_double_nothing(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(None, a), (None, b), (7, c), (7, c), (7, d), (3, c + " more"), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([a, b, c, d, c + " more"])
+    for given in (docs, kept):
+        last = corpus_pipeline.drop_near_copies(spark, given, "").collect()
+        assert sorted(r.text for r in last) == sorted([a, b, d, c + " more"])
+    found = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs).collect())
+    assert found == [(0, 0), (0, 0), (0, 0), (3, 3), (7, 3), (7, 3), (7, 7)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
