@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.llm import language, packing, toxicity
+from adrank.llm.collocations import collocations
 from adrank.llm.decontamination import find_leaks
 from adrank.llm.exact_duplicates import exact_duplicates
 from adrank.llm.licenses import find_licenses
@@ -19,6 +20,7 @@ from adrank.llm.line_duplicates import drop_site_lines
 from adrank.llm.near_duplicates import near_duplicates
 from adrank.llm.sharding import assign_shards
 from adrank.llm.tables import read
+from adrank.llm.whitening import whiten
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -86,3 +88,14 @@ def pages_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in a document."""
     return find_licenses(read(spark, data_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first 16 whitened components."""
+    found = whiten(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
