@@ -43,7 +43,9 @@ PLACES = 1 << 23
 # A prefix that occurs more often has its stripe dealt over several partitions.
 SPREAD = 1 << 20
 # Distinct phrases that a task holds at most before it passes them on.
-HELD = 3_000_000
+HELD = 2_000_000
+# About so many prefixes share a row on their way to the merge, as most stripes are short.
+TOGETHER = 8
 NEXT = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -124,28 +126,26 @@ def _stripes(docs: DataFrame, size: int, width: np.ndarray) -> DataFrame:
     """The stripes that each task counts, for prefixes of ``size - 1`` words."""
     shared = docs.sparkSession.sparkContext.broadcast(width)
 
+    span = PLACES // (int(np.count_nonzero(width)) // TOGETHER + 1)
+
     def rows_of(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         _, prefix, word, counts = held
         bits = shared.value[places(prefix)].astype(np.uint64) - np.uint64(1)
-        segment = (word & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int32)
-        order = np.lexsort((segment, prefix))
-        prefix, segment = prefix[order], segment[order]
+        bucket = places(prefix) // span
+        segment = (word & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        order = np.lexsort((prefix, segment, bucket))
+        bucket, segment = bucket[order], segment[order]
         new = np.ones(len(order), dtype=bool)
-        new[1:] = (prefix[1:] != prefix[:-1]) | (segment[1:] != segment[:-1])
+        new[1:] = (bucket[1:] != bucket[:-1]) | (segment[1:] != segment[:-1])
         heads = np.flatnonzero(new)
         ends = np.append(heads, len(order))
-        word, counts = word[order].view(np.int64), counts[order]
-        for a in range(0, len(heads), 10_000):
-            b = min(a + 10_000, len(heads))
+        entries = {"prefixes": prefix[order].view(np.int64), "words": word[order].view(np.int64), "counts": counts[order]}
+        for a in range(0, len(heads), 1000):
+            b = min(a + 1000, len(heads))
             cut, cuts = slice(ends[a], ends[b]), pa.array(ends[a : b + 1] - ends[a], pa.int32())
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "prefix": pa.array(prefix[heads[a:b]].view(np.int64)),
-                    "segment": pa.array(segment[heads[a:b]]),
-                    "words": pa.ListArray.from_arrays(cuts, pa.array(word[cut])),
-                    "counts": pa.ListArray.from_arrays(cuts, pa.array(counts[cut])),
-                }
-            )
+            lists = {name: pa.ListArray.from_arrays(cuts, pa.array(values[cut])) for name, values in entries.items()}
+            keys = {"bucket": pa.array(bucket[heads[a:b]]), "segment": pa.array(segment[heads[a:b]])}
+            yield pa.RecordBatch.from_pydict(keys | lists)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
@@ -172,38 +172,44 @@ def _stripes(docs: DataFrame, size: int, width: np.ndarray) -> DataFrame:
         if waiting:
             yield from rows_of(_combined(*map(np.concatenate, zip(*held, strict=True))))
 
-    return docs.mapInArrow(count, "prefix long, segment int, words array<long>, counts array<long>")
+    return docs.mapInArrow(count, "bucket long, segment long, prefixes array<long>, words array<long>, counts array<long>")
 
 
 def _merged(stripes: DataFrame, least: int) -> DataFrame:
     """(``prefix``, ``next``, ``count``) of all phrases that occur at least ``least`` times.
 
-    Stripes arrive ordered by prefix, so a task holds one merged stripe at a time.
+    Stripes arrive ordered by bucket, so a task holds the merged stripes of one at a time.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def entries(held: list[np.ndarray], done: np.ndarray) -> pa.RecordBatch:
-            done = done & (held[3] >= least)
+        def entries(held: list[np.ndarray]) -> pa.RecordBatch:
+            done = held[3] >= least
             columns = [held[1][done].view(np.int64), held[2][done].view(np.int64), held[3][done]]
             return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["prefix", "next", "count"])
 
-        held = None
+        held, last = None, None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            lists = batch.column(1)
-            prefix = np.repeat(batch.column(0).to_numpy().view(np.uint64), lists.value_lengths().to_numpy())
-            word, counts = lists.flatten().to_numpy().view(np.uint64), batch.column(2).flatten().to_numpy()
-            new = [longer(prefix, word), prefix, word, counts]
-            held = _combined(*(new if held is None else map(np.concatenate, zip(held, new, strict=True))))
-            done = held[1] != prefix[-1]
-            yield entries(held, done)
-            held = [column[~done] for column in held]
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                buckets = part.column(0).to_numpy()
+                if held is not None and buckets[0] != last:
+                    yield entries(held)
+                    held = None
+                sizes = part.column(1).value_lengths().to_numpy()
+                prefix, word, counts = (part.column(k).flatten().to_numpy() for k in (1, 2, 3))
+                prefix, word = prefix.view(np.uint64), word.view(np.uint64)
+                new = [longer(prefix, word), prefix, word, counts]
+                open_rows = np.repeat(buckets == buckets[-1], sizes)
+                if held is not None:
+                    new = list(map(np.concatenate, zip(held, new, strict=True)))
+                    open_rows = np.append(np.full(len(held[0]), last == buckets[-1]), open_rows)
+                yield entries(_combined(*(column[~open_rows] for column in new)))
+                held, last = _combined(*(column[open_rows] for column in new)), buckets[-1]
         if held is not None:
-            yield entries(held, np.ones(len(held[0]), dtype=bool))
+            yield entries(held)
 
-    dealt = stripes.repartition("prefix", "segment").sortWithinPartitions("prefix")
-    return dealt.select("prefix", "words", "counts").mapInArrow(merge, "prefix long, next long, count long")
+    dealt = stripes.repartition("bucket", "segment").sortWithinPartitions("bucket")
+    return dealt.select("bucket", "prefixes", "words", "counts").mapInArrow(merge, "prefix long, next long, count long")
 
 
 def collocations(
