@@ -111,9 +111,9 @@ def add_fingerprints(docs: DataFrame, columns: Mapping[str, str], samples: int =
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # All columns at once, as they often share words.
-            held = pa.concat_arrays([text_column(batch.column(k)) for k in range(len(texts))])
-            made, n = digest(held), batch.num_rows
+            # All columns at once, as they often share words; of equal texts only one is sampled.
+            held = pa.concat_arrays([text_column(batch.column(k)) for k in range(len(texts))]).dictionary_encode()
+            made, n = digest(held.dictionary).take(held.indices), batch.num_rows
             parts = [made.slice(k * n, n) for k in range(len(texts))]
             yield pa.RecordBatch.from_arrays([*batch.columns[len(texts) :], *parts], names=schema.fieldNames())
 
