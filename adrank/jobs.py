@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.plans import exports, ingest, models, refresh, reports, serving, synthetic
+from adrank.plans import backtest, exports, ingest, models, refresh, reports, revisions, rolling, serving, synthetic
 from adrank.plans.store import ModelStore, incremental_load, seed_store, stored_rows
 from adrank.session import run_folder, run_together
 from adrank.sources.tables import (
@@ -60,6 +60,27 @@ def daily_product_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_rankings(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Both rankings of every date over the week up to it."""
+    return rolling.rolling_rankings(read_logs(spark, data_dir), days)
+
+
+def ranking_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's delivery of log rows changed the rankings of every date."""
+    folder, logs = run_folder(spark, "ranking_revisions"), read_logs(spark, data_dir)
+    counts = [revisions.DeliveredCounts(spark, f"{folder}/{model}", model) for model in schemas.MODELS]
+    found = run_together(
+        lambda: counts[0].fold(logs.ads_views, logs.advertiser_ids),
+        lambda: counts[1].fold(logs.product_views, logs.advertiser_ids),
+    )
+    return found[0].unionByName(found[1])
+
+
+def next_day_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the next day's traffic fell on each list's products."""
+    return backtest.next_day(read_logs(spark, data_dir))
+
+
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active ad events per date, product and type as logged."""
     return models.event_type_counts(read_ads_views(spark, data_dir), read_advertiser_ids(spark, data_dir))
@@ -168,6 +189,13 @@ def reload_dates(
     return refresh.reload_dates(read_logs(spark, data_dir), ctr_store, product_store, dates, as_of)
 
 
+def apply_allowlist_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop unlisted advertisers from both stores and fill in the stored dates of newly listed ones."""
+    folder = run_folder(spark, "apply_allowlist_change")
+    stores = _stores(spark, data_dir, folder)
+    return refresh.apply_allowlist_change(spark, read_logs(spark, data_dir), *stores, f"{folder}/staging")
+
+
 def replay_daily_loads(
     spark: SparkSession,
     data_dir: str,
@@ -230,11 +258,15 @@ def history(
     advertiser: str | None = None,
     as_of: dt.date | str | None = None,
 ) -> DataFrame:
-    """One advertiser's lists from both models over the eight days before ``as_of``."""
+    """One advertiser's lists from both models over the eight days before ``as_of``.
+
+    Without an advertiser, the smallest id with a list in those days is shown.
+    """
     ctr = _stored(spark, data_dir, schemas.TOP_CTR)
     product = _stored(spark, data_dir, schemas.TOP_PRODUCT)
-    chosen = advertiser if advertiser is not None else _first_advertiser(ctr)
-    return serving.history(ctr, product, chosen, as_of)
+    if advertiser is None:
+        advertiser = serving.history_all(ctr, product, as_of).select(F.min("advertiser_id")).scalar()
+    return serving.history(ctr, product, advertiser, as_of)
 
 
 def history_all(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

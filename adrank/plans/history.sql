@@ -1,9 +1,9 @@
--- Both stores' lists of the eight days before today, for the smallest advertiser on the CTR store's latest date.
-WITH chosen AS (
-    SELECT min(advertiser_id) AS a FROM top_ctr_store WHERE date = (SELECT max(date) FROM top_ctr_store)
+-- Both stores' lists of the eight days before today, for the smallest advertiser with one.
+WITH recent AS (
+    SELECT 'top_ctr' AS model, advertiser_id, date, product_id FROM top_ctr_store
+    UNION
+    SELECT 'top_product', advertiser_id, date, product_id FROM top_product_store
 )
-SELECT 'top_ctr' AS model, date, product_id FROM top_ctr_store
-WHERE advertiser_id = (SELECT a FROM chosen) AND date BETWEEN current_date - 8 AND current_date - 1
-UNION
-SELECT 'top_product', date, product_id FROM top_product_store
-WHERE advertiser_id = (SELECT a FROM chosen) AND date BETWEEN current_date - 8 AND current_date - 1
+SELECT model, date, product_id FROM recent
+WHERE date BETWEEN current_date - 8 AND current_date - 1
+  AND advertiser_id = (SELECT min(advertiser_id) FROM recent WHERE date BETWEEN current_date - 8 AND current_date - 1)

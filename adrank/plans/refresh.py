@@ -11,7 +11,7 @@ a stop part-way ends as one uninterrupted run would.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +114,47 @@ def reload_dates(
     return stored_rows(top_ctr_store.rows(), top_product_store.rows())
 
 
+def apply_allowlist_change(
+    spark: SparkSession,
+    logs: LogTables,
+    top_ctr_store: ModelStore,
+    top_product_store: ModelStore,
+    staging_folder: str,
+    k: int = schemas.TOP_K,
+) -> DataFrame:
+    """Bring both stores in line with a changed allow-list; returns both stores.
+
+    Rows of advertisers that are no longer listed go. Listed advertisers without
+    a row on a stored date get the list that the logs give for it. All other rows
+    stay as stored, even where late events would change them. Only dates that
+    change are written again, so a second run writes nothing.
+    """
+    active = ActiveAdvertisers(logs.advertiser_ids)
+    run_together(
+        lambda: _realign(top_ctr_store, logs.ads_views, models.top_ctr, active, f"{staging_folder}/top_ctr", k),
+        lambda: _realign(top_product_store, logs.product_views, models.top_product, active, f"{staging_folder}/top_product", k),
+    )
+    return stored_rows(top_ctr_store.rows(), top_product_store.rows())
+
+
+def _realign(
+    store: ModelStore, log: DataFrame, rank: Callable[..., DataFrame], active: ActiveAdvertisers, folder: str, k: int
+) -> None:
+    dates = store.stored_dates()
+    if not dates:
+        return
+    stored = store.rows()
+    present = stored.select("date", "advertiser_id").distinct()
+    # Lists are compared, not events: they are short, and no advertiser has many of them.
+    missing = rank(log.where(event_date(log).isin(dates)), active, k).join(present, ["date", "advertiser_id"], "left_anti")
+    missing.write.parquet(folder)
+    missing = read_table(store.spark, folder, store.schema, check=False)
+    unlisted = active.listed(present).where("NOT listed")
+    changed = [row.date for row in missing.select("date").union(unlisted.select("date")).distinct().collect()]
+    kept = active.keep(stored.where(F.col("date").isin(changed))).select(*store.schema.fieldNames())
+    store.replace_dates(changed, kept.unionByName(missing))
+
+
 def replay_daily_loads(
     spark: SparkSession,
     logs: LogTables,

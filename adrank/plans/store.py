@@ -7,9 +7,9 @@ A store lives in one folder and is append-only:
     run token, so it never touches files of another write.
 ``commits/``
     A log of what is visible: one row per date and step, with the action
-    (``load``, ``reload`` or ``expire``) and the run whose rows of the date are
-    visible from then on. A date is stored when its latest entry names a run;
-    expired dates and dates reloaded without rows have none.
+    (``load``, ``reload``, ``expire`` or ``restore``) and the run whose rows of the
+    date are visible from then on. A date is stored when its latest entry names a
+    run; expired dates and dates reloaded without rows have none.
 
 The log is what makes the store safe to rerun. Data is written first and the
 log entry for its dates is appended afterwards in one small file, so a date
@@ -18,7 +18,9 @@ never passes a date that was not fully written. A run stopped part-way leaves
 at most uncommitted run folders, which no reader sees. Expiry and
 replacement only append log entries; reads prune every partition that is not
 visible, and superseded files are left for the storage's own lifecycle
-rules, so a run never deletes or overwrites files.
+rules, so a run never deletes or overwrites files. Until those rules remove
+them, a store can be read as it was after any earlier step, and be brought back
+to it by one more step.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ from adrank.sources.tables import empty, with_columns_of
 LOAD = "load"
 RELOAD = "reload"
 EXPIRE = "expire"
+RESTORE = "restore"
 
 COMMIT_LOG = StructType(
     [
@@ -61,13 +64,14 @@ def _as_date(value: dt.date | str) -> dt.date:
 class ModelStore:
     """One model's stored rankings, e.g. the CTR top 20 per advertiser and day."""
 
-    def __init__(self, spark: SparkSession, path: str, model: str):
+    def __init__(self, spark: SparkSession, path: str, model: str, schema: StructType | None = None):
+        """``schema`` replaces the columns of the model's rows; it must hold their ``date``."""
         if model not in schemas.MODEL_SCHEMAS:
             raise ValueError(f"unknown model {model!r}; expected one of {schemas.MODELS}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.model = model
-        self.schema = schemas.MODEL_SCHEMAS[model]
+        self.schema = schema or schemas.MODEL_SCHEMAS[model]
         # The visible run per date, read once from the log and then kept up to
         # date by this writer; a store has a single writer.
         self._state: dict[dt.date, str | None] | None = None
@@ -127,9 +131,20 @@ class ModelStore:
         self._load_state()
         return self._seq
 
-    def rows(self) -> DataFrame:
-        """The stored rows: only the visible run's partition of each stored date is read."""
-        visible = self.visible_runs()
+    def runs_after(self, step: int) -> dict[dt.date, str]:
+        """The run whose rows were visible for each stored date after an earlier step."""
+        log = self.log()
+        if log is None:
+            return {}
+        latest = log.where(F.col("seq") <= F.lit(step)).groupBy("date").agg(F.max_by("run", "seq").alias("run"))
+        return {row.date: row.run for row in latest.collect() if row.run is not None}
+
+    def rows(self, step: int | None = None) -> DataFrame:
+        """The stored rows, now or as they were after an earlier step.
+
+        Only the visible run's partition of each stored date is read.
+        """
+        visible = self.visible_runs() if step is None else self.runs_after(step)
         if not visible:
             return empty(self.spark, self.schema)
         data_schema = StructType([*self.schema.fields, StructField("run", StringType())])
@@ -241,6 +256,18 @@ class ModelStore:
         run, written = self.write_data(rows.where(F.col("date").isin(dates)))
         self._append_log(RELOAD, {d: run if d in written else None for d in dates})
 
+    def restore(self, step: int) -> list[dt.date]:
+        """Bring the store back to what it held after an earlier step; returns the dates that change.
+
+        Dates expired since then are back as they were stored, and dates loaded or
+        reloaded since then are as before. Nothing is computed or copied. Restoring
+        the same step again changes nothing.
+        """
+        before, now = self.runs_after(step), self.visible_runs()
+        changed = {d: before.get(d) for d in before.keys() | now.keys() if before.get(d) != now.get(d)}
+        self._append_log(RESTORE, changed)
+        return sorted(changed)
+
 
 def incremental_load(
     store: ModelStore,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -13,13 +14,18 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "adrank" / "plans"
 TABLES = ("advertiser_ids", "ads_views", "product_views", "top_ctr_store", "top_product_store")
 
 
+def sql_text(name: str) -> str:
+    """A job's expected-result SQL; ``<<job>>`` stands for the SQL of another job."""
+    return re.sub(r"<<(\w+)>>", lambda found: sql_text(found[1]), (SQL_DIR / f"{name}.sql").read_text())
+
+
 def run_sql(data_dir: str, name: str, replace: dict[str, str] | None = None) -> pd.DataFrame:
     """Run the query's expected-result SQL in DuckDB over the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    text = sql_text(name)
     for old, new in (replace or {}).items():
         text = text.replace(old, new)
     return con.execute(text).df()

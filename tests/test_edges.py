@@ -9,9 +9,11 @@ import datetime as dt
 
 import pytest
 
-from adrank import schemas
+from adrank import jobs, schemas
 from adrank.operators import ActiveAdvertisers
 from adrank.plans import models, serving
+from adrank.plans.store import stored_rows
+from tests.helpers import assert_same_rows
 
 D9 = dt.date(2024, 5, 9)
 D8 = dt.date(2024, 5, 8)
@@ -244,3 +246,8 @@ def test_query_binds_values_as_parameters(spark):
     assert got == ["p2", "p1", "p3"]
     # A made-up value that would break the query if it were spliced into the text.
     assert query(spark, text, {"advertiser": "A' OR '1'='1"}, t=ctr).count() == 0
+
+
+def test_one_day_windows_are_the_daily_rankings(spark, odd):
+    got = jobs.weekly_rankings(spark, odd, days=1).toPandas()
+    assert_same_rows(got, stored_rows(jobs.top_ctr(spark, odd), jobs.top_product(spark, odd)).toPandas())

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adrank import schemas
+from adrank.plans.refresh import apply_allowlist_change
 from adrank.plans.store import ModelStore, incremental_load
+from adrank.sources.tables import LogTables
 
 
 def day(m: int, d: int) -> dt.date:
@@ -115,3 +117,40 @@ def test_replay_ends_as_one_refresh(spark, sf001):
     once = jobs.daily_refresh(spark, sf001, "2024-05-08").groupBy("model", "date").count().toPandas()
     assert last == once.set_index(["model", "date"])["count"].to_dict()
     assert set(replay.as_of) == set(span(day(5, 4), day(5, 8)))
+
+
+def test_restore_undoes_a_load_and_its_expiry(spark, computed):
+    store = fresh_store(spark)
+    incremental_load(store, computed, day(5, 10))
+    before, step = store.rows().collect(), store.last_step()
+    loaded = incremental_load(store, computed, day(5, 12)).collect()
+    assert stored(store.rows(step)) == span(day(5, 3), day(5, 9))
+    assert store.restore(step) == [day(5, 3), day(5, 4), day(5, 10), day(5, 11)]
+    assert sorted(store.rows().collect()) == sorted(before)
+    last = store.last_step()
+    assert store.restore(step) == [] and store.last_step() == last
+    assert sorted(incremental_load(store, computed, day(5, 12)).collect()) == sorted(loaded)
+    # Another reader of the log sees the same dates.
+    assert ModelStore(spark, store.path, store.model).stored_dates() == span(day(5, 5), day(5, 11))
+    assert fresh_store(spark).restore(0) == []
+
+
+def test_allowlist_change_writes_only_what_changed(spark, computed):
+    ads = spark.createDataFrame([("B", "p7", "click", "2024-05-03", None)] * 2 + [("B", "p7", "click", "2024-06-03", None)], schemas.ADS_VIEWS)
+    views = spark.createDataFrame(
+        [("B", "p2", "2024-5-4", None)] * 5 + [("A", "p9", "2024-05-05", None), ("C", "p1", "2024-05-05", None)], schemas.PRODUCT_VIEWS
+    )
+    stores = ModelStore(spark, f"{fresh_store(spark).path}-ctr", schemas.TOP_CTR), fresh_store(spark)
+    incremental_load(stores[1], computed, day(5, 10))
+
+    def apply(*ids: str) -> list[tuple]:
+        logs = LogTables(spark.createDataFrame([(i,) for i in ids], schemas.ADVERTISER_IDS), ads, views)
+        rows = apply_allowlist_change(spark, logs, *stores, f"{fresh_store(spark).path}-staging")
+        return sorted((r.date.day, r.advertiser_id, r.product_id, r["count"]) for r in rows.collect())
+
+    kept = [(d, "A", "p1", 3) for d in range(3, 10)]
+    assert apply("A", "B", "B") == sorted([*kept, (4, "B", "p2", 5)])
+    step = stores[1].last_step()
+    assert apply("A", "B") == sorted([*kept, (4, "B", "p2", 5)]) and stores[1].last_step() == step
+    assert apply("B") == [(4, "B", "p2", 5)]
+    assert stores[0].last_step() == 0  # an empty store stays empty
