@@ -84,20 +84,21 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n long, low long, high long")
 
 
-def _keyed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(``id``, ``key``) for every index key of every document."""
+def _keyed(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(``low``, ``key``) for every index key of every set; equal sets have the same digest."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for first, part in slices(batch.column(1)):
-                keys = [index_keys(own, percent) for own in shingles_of(words_of(part), width)]
-                owner = np.repeat(ids[first : first + len(part)], [len(own) for own in keys])
+            for _, part in slices(batch.column(0)):
+                sets = shingles_of(words_of(part), width)
+                keys = [index_keys(own, percent) for own in sets]
+                digests = np.array([own.sum(dtype=np.uint64) for own in sets], dtype=np.uint64)
+                owner = np.repeat(digests, [len(own) for own in keys])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner), pa.array(np.concatenate(keys).view(np.int64))], names=["id", "key"]
+                    [pa.array(x.view(np.int64)) for x in (owner, np.concatenate(keys))], names=["low", "key"]
                 )
 
-    return docs.mapInArrow(index, "id long, key long")
+    return texts.select("text").mapInArrow(index, "low long, key long")
 
 
 def _links_between(ids: np.ndarray, sets: list[np.ndarray], left: int, percent: int) -> list[tuple[int, int]]:
@@ -147,7 +148,7 @@ def near_duplicates(
     row has its own result, and a group without any id has a null component.
     Other columns are ignored.
     """
-    rows = numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")))
+    rows = numbered(docs).select(ROW, F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     groups = staged(_groups(rows.select(F.col(ROW).alias("id"), "text"), width, percent), "groups")
     found = groups.join(rows.select(ROW, "id"), ROW)
     # Most groups are single rows, which need no aggregation.
@@ -172,12 +173,13 @@ def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
     described = staged(_described(texts, width), "sets")
     classes = described.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"))
 
-    # Cells: documents that are connected through keys; of equal sets, the smallest id stands for all.
-    leader = F.min("id").over(Window.partitionBy("key"))
-    together = _keyed(texts, width, percent).select(F.col("id").alias("a"), leader.alias("b")).where("a <> b")
+    # Cells: sets that are connected through keys. Copies send each key once at most, as
+    # they meet in their tasks first; of equal sets, the smallest id stands for all.
+    leader = F.min("low").over(Window.partitionBy("key"))
+    together = _keyed(texts, width, percent).distinct().select(F.col("low").alias("a"), leader.alias("b")).where("a <> b")
     cells = connected_components(together)
-    cells = cells.union(cells.select("component", "component").distinct())
-    cells = staged(cells.join(classes.select(F.col("id").alias("node")), "node", "left_semi"), "cells")
+    cells = cells.union(cells.select("component", "component").distinct()).withColumnRenamed("node", "low")
+    cells = staged(cells.join(classes.select("low", F.col("id").alias("node")), "low").select("node", "component"), "cells")
 
     # Texts of all cells, dealt into blocks of bounded size.
     sized = cells.join(described.select(F.col("id").alias("node"), "n"), "node")
