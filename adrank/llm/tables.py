@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,27 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 ROW = "_row"
 
 
+# A file that Spark wrote, by the numbers of its task and of the file among those of the task.
+_PART = r"/part-(\d+)(?:[^/]*-c(\d+))?[^/]*$"
+
+
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a :data:`ROW` number per row, written so that it stays the same."""
+    """``df`` with a :data:`ROW` number per row that stays the same whenever the rows are read.
+
+    Rows of a table that Spark wrote are numbered by file and place, if each is there
+    once. Others are written first, as their order may differ between two runs.
+    """
+    files = [re.search(_PART, file) for file in df.inputFiles()]
+    parts = {(int(found[1]), int(found[2] or 0)) for found in files if found}
+    if len(parts) == len(files) > 0 and all(task < 1 << 21 and file < 1 << 8 for task, file in parts):
+        number = [F.coalesce(F.regexp_extract("_metadata.file_path", _PART, k).try_cast("long"), F.lit(0)) for k in (1, 2)]
+        place = F.col("_metadata.row_index")
+        try:
+            found = df.select("*", (number[0] * (1 << 42) + number[1] * (1 << 34) + place).alias(ROW))
+            if found.groupBy(ROW).count().where("count > 1").isEmpty():
+                return found
+        except AnalysisException:
+            pass  # joined or grouped rows have no place in a file
     return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
