@@ -47,7 +47,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     held_out = fold("doc_id", 5) == 0
     labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(toxicity.labelled_texts(docs, labels))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select(
         "doc_id",

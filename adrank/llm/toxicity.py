@@ -10,8 +10,10 @@ its length.
 
 Fitting has two steps. Over all labelled documents, tasks count in how many
 toxic and other documents each word bucket occurs, and the most telling buckets
-become the features. The weights are then fitted on a sample of labelled
-documents whose size is bounded by ``sample_rows``, reduced to those features.
+become the features. The weights are then fitted on those documents, reduced to
+those features, or on a random part of them if there are more than ``sample_rows``.
+:func:`labelled_texts` draws a bounded sample of labels first, so that texts need
+not be shuffled to meet their labels.
 
 Words are runs of letters, digits and non-ASCII characters in lower case;
 sentences end at ``.``, ``!``, ``?`` or a line feed.
@@ -119,6 +121,21 @@ def fit_noisy_or(
     return theta[:-2], float(theta[-2]), float(theta[-1])
 
 
+def labelled_texts(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    rows: int = SAMPLE_ROWS,
+) -> DataFrame:
+    """The texts and labels of about ``rows`` labelled documents at most, drawn by a hash of their ids."""
+    usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, label_col)
+    share = min(1.0, rows / max(usable.count(), 1))
+    drawn = usable.where(F.pmod(F.xxhash64(id_col, F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.select(id_col, text_col).join(F.broadcast(drawn), id_col).select(text_col, label_col)
+
+
 def train(
     labelled: DataFrame,
     text_col: str = "text",
@@ -194,8 +211,7 @@ def train(
                     }
                 )
 
-    share = min(1.0, sample_rows / (n_other + n_toxic))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    picked = rows.where(F.rand(7) < sample_rows / (n_other + n_toxic)) if n_other + n_toxic > 1.1 * sample_rows else rows
     sample = picked.mapInArrow(
         reduce, "label int, sentences long, of_word array<int>, feature array<int>"
     ).limit(2 * sample_rows).toArrow().combine_chunks()
