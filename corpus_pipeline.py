@@ -10,20 +10,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrank.llm import packing, toxicity
 from adrank.llm.decontamination import find_leaks
 from adrank.llm.exact_duplicates import drop_exact_duplicates
 from adrank.llm.near_duplicates import drop_near_duplicates
-from adrank.llm.tables import read, staged
+from adrank.llm.tables import ROW, numbered, read, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't toxic, by a model of the labelled ones."""
-    labels = read(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = toxicity.score_toxicity(docs, model, keep_text=True)
-    return scored.where("score < 0.5").select(*docs.columns)
+    model = toxicity.train(toxicity.labelled_texts(docs, read(spark, sf_dir, "labels")))
+    # The other columns travel as one, so that none is taken for a result of the model.
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    scored = toxicity.score_toxicity(docs.select("text", others), model, keep_text=True)
+    return scored.where("score < 0.5").select("text", "others.*").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = find_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    # Rows have numbers of their own, as ids may be null or repeated.
+    rows = numbered(docs)
+    leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
