@@ -85,15 +85,22 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _keyed(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(``low``, ``key``) for every index key of every set; equal sets have the same digest."""
+    """(``low``, ``key``) for every index key of every set; equal sets have the same digest.
+
+    Of the copies that a task reads, only the first sends its keys.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, part in slices(batch.column(0)):
-                sets = shingles_of(words_of(part), width)
-                keys = [index_keys(own, percent) for own in sets]
-                digests = np.array([own.sum(dtype=np.uint64) for own in sets], dtype=np.uint64)
-                owner = np.repeat(digests, [len(own) for own in keys])
+                new = {int(own.sum(dtype=np.uint64)): own for own in shingles_of(words_of(part), width)}
+                new = {digest: own for digest, own in new.items() if len(own) and digest not in seen}
+                if not new:
+                    continue
+                seen.update(new)
+                keys = [index_keys(own, percent) for own in new.values()]
+                owner = np.repeat(np.array(list(new), dtype=np.uint64), [len(own) for own in keys])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x.view(np.int64)) for x in (owner, np.concatenate(keys))], names=["low", "key"]
                 )
@@ -173,10 +180,9 @@ def _groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
     described = staged(_described(texts, width), "sets")
     classes = described.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"))
 
-    # Cells: sets that are connected through keys. Copies send each key once at most, as
-    # they meet in their tasks first; of equal sets, the smallest id stands for all.
+    # Cells: sets that are connected through keys; of equal sets, the smallest id stands for all.
     leader = F.min("low").over(Window.partitionBy("key"))
-    together = _keyed(texts, width, percent).distinct().select(F.col("low").alias("a"), leader.alias("b")).where("a <> b")
+    together = _keyed(texts, width, percent).select(F.col("low").alias("a"), leader.alias("b")).where("a <> b")
     cells = connected_components(together)
     cells = cells.union(cells.select("component", "component").distinct()).withColumnRenamed("node", "low")
     cells = staged(cells.join(classes.select("low", F.col("id").alias("node")), "low").select("node", "component"), "cells")
