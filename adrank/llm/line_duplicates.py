@@ -2,8 +2,8 @@
 
 Navigation, footers and notices repeat on most pages of a site but may be rare
 in the corpus. So pages are grouped by host, and a line is boilerplate if more
-than ``ratio`` of the host's pages contain it. Short sites prove little: a line
-must be on at least ``least_pages`` pages.
+than ``ratio`` of the host's pages contain it. Small sites prove little: a line on
+fewer than ``least_pages`` pages must be on two at least, and on most of the site.
 
 A host can't have more such lines than an average page has lines, divided by
 the ratio, so each host's list is short. It is joined to the host's pages
@@ -53,17 +53,17 @@ def drop_site_lines(
     pages without a host count as one site.
     """
     read = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), lines_of(F.col(html_col)).alias("line_list"))
-    keys = lambda lines: F.transform(lines, lambda x: F.unhex(F.md5(x)))
+    keys = F.transform("line_list", lambda x: F.unhex(F.md5(x)))
     counted = (
-        read.select("host", F.explode(F.array_distinct(keys(F.col("line_list")))).alias("line"))
+        read.select("host", F.explode(F.array_distinct(keys)).alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("pages"))
-        .where(F.col("pages") >= least_pages)
+        .where(F.col("pages") >= min(least_pages, 2))
     )
     sizes = pages.groupBy(host_of(F.col(url_col)).alias("host")).agg(F.count(F.lit(1)).alias("total"))
     common = (
         counted.join(sizes, "host")
-        .where(F.col("pages") > ratio * F.col("total"))
+        .where((F.col("pages") > ratio * F.col("total")) & ((F.col("pages") >= least_pages) | (2 * F.col("pages") > F.col("total"))))
         .groupBy("host")
         .agg(F.collect_set("line").alias("common"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -265,6 +265,25 @@ def test_site_lines_are_dropped_by_their_share(spark):
     assert got[3] == ("Text 3", 2) and got[100] == ("Home\nText 1\nFoot", 0) and got[101] == ("", 0)
 
 
+def test_site_lines_equal_a_plain_count(spark):
+    rng = random.Random(8)
+    sites = {f"s{n}.example": n for n in (1, 2, 3, 4, 9, 40)}
+    rows = []
+    for host, size in sites.items():
+        for k in range(size):
+            lines = ["Menu", *rng.sample(["Offer", "News", "Terms", "Join us"], 2), f"Page {k}", rng.choice("abcdefgh")]
+            rows.append((len(rows), f"http://{host}/{k}", "".join(f"<p>{line}</p>" for line in [*lines, "Menu"]), lines + ["Menu"], host))
+    found = drop_site_lines(spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string"))
+    got = {row.page_id: row.text for row in found.collect()}
+    for page, _, _, lines, host in rows:
+        def boilerplate(line: str) -> bool:
+            pages, total = sum(line in row[3] for row in rows if row[4] == host), sites[host]
+            return pages > 0.1 * total and (pages >= 5 or (pages >= 2 and 2 * pages > total))
+
+        assert got[page] == "\n".join(line for line in lines if not boilerplate(line))
+    assert "Menu" in got[0] and "Menu" not in "".join(got[k] for k in range(1, len(rows)))
+
+
 def test_license_notices_with_their_differences(spark, odd_docs):
     texts = [
         "intro\nLicensed under the Apache License, Version 2.0.",
