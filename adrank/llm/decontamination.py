@@ -18,6 +18,10 @@
    looser match is one only if the answer, the item's last words unless a
    column gives it, also occurs word for word.
 
+An item shorter than a passage can drown in the words around it, so items of
+:data:`SHORTEST_RUN` to ``2 * BLOCK - 1`` words are also looked up word for word
+at every place of every text.
+
 Words are runs of letters, digits and non-ASCII characters in lower case.
 """
 
@@ -31,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.text_arrays import LETTERS, Words, slices, text_column, words_of
+from adrank.llm.text_arrays import LETTERS, Words, powers, slices, text_column, words_of
 
 BLOCK = 8
 BUCKET_BITS = 16
@@ -48,6 +52,8 @@ REWORDED = 0.6
 ANSWER_WORDS = 4
 # Items with fewer words count only if they occur word for word.
 SHORT_ITEM = 8
+# Shorter items are everyday phrases; they count only where they make up most of a passage.
+SHORTEST_RUN = 4
 # A benchmark with more words is searched for in several parts.
 MOST_WORDS = 2_000_000
 
@@ -113,6 +119,42 @@ def _within(part: tuple[int, ...], region: list[int]) -> bool:
     return size > 0 and any(tuple(region[i : i + size]) == part for i in range(len(region) - size + 1))
 
 
+class ShortItems:
+    """Items shorter than a passage, found word for word by the hash of all their words."""
+
+    def __init__(self, items: list[Item]):
+        self.items = items
+        self.runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(SHORTEST_RUN, 2 * BLOCK):
+            own = [i for i, item in enumerate(items) if len(item.words) == size]
+            if own:
+                keys = _runs(np.array([items[i].words for i in own], dtype=np.uint64).ravel(), size)[::size]
+                order = np.argsort(keys, kind="stable")
+                self.runs[size] = keys[order], np.array(own)[order]
+
+    def find(self, words: Words) -> Iterator[tuple[int, int]]:
+        """(row, item) of every place where an item occurs."""
+        for size, (keys, own) in self.runs.items():
+            found = _runs(words.hashes, size)
+            low = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            begin = np.flatnonzero(keys[low] == found)
+            row = np.searchsorted(words.first, begin, side="right") - 1
+            inside = begin + size <= words.first[row + 1]
+            for at, r in zip(begin[inside].tolist(), row[inside].tolist()):
+                a, b = np.searchsorted(keys, found[at], side="left"), np.searchsorted(keys, found[at], side="right")
+                here = tuple(words.hashes[at : at + size].tolist())
+                yield from ((r, int(i)) for i in own[a:b] if self.items[i].words == here)
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` successive words."""
+    count = max(len(hashes) - size + 1, 0)
+    total = np.zeros(count, dtype=np.uint64)
+    for k, power in enumerate(powers(size)[:size]):
+        total += hashes[k : k + count] * power
+    return total
+
+
 @dataclass(frozen=True)
 class Space:
     """Word weights by hash bucket, the benchmark's vocabulary, and the latent axes per vocabulary word."""
@@ -249,7 +291,8 @@ def find_leaks(
     """One row per document and benchmark item found in it.
 
     Columns: the document's id, the item's id, ``cosine`` of the best passage
-    in the latent space, and ``copied``, the share of the item's words found in
+    in the latent space (null if only a word-for-word search found the item),
+    and ``copied``, the share of the item's words found in
     order. Both ids must be integers. Null, empty and wordless texts and items
     match nothing; repeated items are each reported.
     """
@@ -299,17 +342,17 @@ def _search(texts: DataFrame, benchmark: pa.Table, weights: np.ndarray, common:
     space = Space(weights, vocabulary, known, _latent_axes(texts, space, column))
     blocks, chosen, queries = space.passages(words)
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    shared = texts.sparkSession.sparkContext.broadcast((space, items, blocks.row[chosen], queries))
+    shared = texts.sparkSession.sparkContext.broadcast((space, items, ShortItems(items), blocks.row[chosen], queries))
     columns = [field.split()[0].strip("`") for field in names.split(", ")]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, items, item_of, queries = shared.value
+        space, items, short, item_of, queries = shared.value
         for batch in batches:
             for first, part in slices(batch.column(1)):
                 words = words_of(part, LETTERS)
                 blocks, chosen, passages = space.passages(words)
                 passages = passages / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                best: dict[tuple[int, int], tuple[float, float]] = {}
+                best: dict[tuple[int, int], tuple[float, float]] = dict.fromkeys(short.find(words), (0.0, 1.0))
                 for at in range(0, len(chosen), 4096):
                     close = passages[at : at + 4096] @ queries.T
                     for p, q in np.argwhere(close >= LEAST_COSINE).tolist():
@@ -326,7 +369,7 @@ def _search(texts: DataFrame, benchmark: pa.Table, weights: np.ndarray, common:
                     [
                         batch.column(0).take(pa.array([first + r for r, _ in rows], pa.int64())),
                         pa.array([items[i].id for _, i in rows], pa.int64()),
-                        pa.array([best[key][0] for key in rows], pa.float64()),
+                        pa.array([best[key][0] or None for key in rows], pa.float64()),
                         pa.array([best[key][1] for key in rows], pa.float64()),
                     ],
                     names=columns,

@@ -23,7 +23,7 @@ from adrank.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from adrank.llm.licenses import find_licenses
 from adrank.llm.line_duplicates import drop_site_lines
 from adrank.llm.near_duplicates import near_duplicates
-from adrank.llm.sharding import assign_shards
+from adrank.llm.sharding import assign_shards, write_shards
 from adrank.llm.templates import TemplateError, compile_template, escape, unescape
 
 DOCS = "doc_id long, text string, id string, score string"
@@ -246,6 +246,61 @@ def test_benchmark_leaks_are_found_however_often_they_occur(spark):
     assert found == {(i, 1) for i in range(300)} | {(500, 2)}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    rng = random.Random(9)
+    items = [(size * 10 + k, prose(rng, size)) for size in range(4, 16) for k in range(5)]
+    items.append((999, items[0][1]))  # the same words again
+    texts = []
+    for _, item in items[:-1]:
+        words = prose(rng, 300).split()
+        words[150:150] = item.upper().split()
+        texts.append(" ".join(words))
+    first = items[0][1].split()
+    texts += [" ".join(first[:2]), " ".join(first[2:]), prose(rng, 300)]  # an item over two texts is none
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    plain = {(d, i) for d, text in enumerate(texts) for i, item in items if f" {item} " in f" {text.lower()} "}
+    assert found == plain and (0, 999) in found
+
+
+@pytest.mark.parametrize("share", [0.1, 0.2, 0.3])
+def test_reworded_benchmark_items_are_found(spark, share):
+    rng = random.Random(10)
+    items = [(i, prose(rng, 30)) for i in range(20)]
+    texts = []
+    for _, item in items:
+        words, leak = prose(rng, 200).split(), item.split()
+        for k in rng.sample(range(26), int(30 * share)):
+            leak[k] = "changed"
+        texts.append(" ".join(words[:90] + leak + words[90:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(i, i) for i in range(20)}
+
+
+def test_shards_are_split_only_where_needed_whatever_the_ids(spark, tmp_path):
+    rng = random.Random(11)
+    ids = [None] * 60 + [7] * 80 + list(range(100, 160))
+    rows = [(i, None if k % 9 == 0 else "x" * rng.choice([1, 40, 300, 2500]), f"row {k}", "own") for k, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tag string, shard string")
+    got = assign_shards(docs, limit=2000).toPandas()
+    assert sorted(got["doc_id"].fillna(-1)) == sorted(-1 if i is None else i for i in ids)
+
+    def under(prefix: str):
+        return got[got["shard"].str.startswith(prefix)]
+
+    for shard, own in got.groupby("shard"):
+        assert own["bytes"].sum() <= 2000 or len(own) == 1
+        assert (own["shard_bytes"] == own["bytes"].sum()).all() and len(under(shard)) == len(own)
+        above = under(shard[:-1])  # the bucket it was split from was too large
+        assert above["bytes"].sum() > 2000 and len(above) > 1
+
+    write_shards(docs, str(tmp_path / "shards"), limit=2000)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(r.tag for r in back.collect()) == sorted(row[2] for row in rows)
+    assert back.select("shard").distinct().count() == got["shard"].nunique()
+
+
 def test_shards_fit_and_form_a_directory(spark, odd_docs):
     rows = assign_shards(odd_docs, limit=2000).toPandas()
     sums = rows.groupby("shard")["bytes"].agg(["sum", "size"])
