@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.operators import ActiveAdvertisers, event_date
+from adrank.operators import ActiveAdvertisers, event_date, usable_ad_rows, usable_view_rows
 from adrank.plans import models
+from adrank.plans.snapshots import IngestedLog
 from adrank.plans.store import ModelStore, advance, incremental_load, stored_rows
 from adrank.session import run_together
 from adrank.sources.tables import LogTables, read_table
@@ -114,6 +115,40 @@ def reload_dates(
     return stored_rows(top_ctr_store.rows(), top_product_store.rows())
 
 
+def withdraw_delivery(
+    ads_views: IngestedLog,
+    product_views: IngestedLog,
+    advertiser_ids: DataFrame,
+    top_ctr_store: ModelStore,
+    top_product_store: ModelStore,
+    delivered: dt.date | str,
+    k: int = schemas.TOP_K,
+) -> DataFrame:
+    """Take the rows that arrived on one day out of both logs and out of the rankings; returns both stores.
+
+    A stored date is ranked again, from the rows that remain, if its ranking used a
+    withdrawn row; all others stay as stored. The logs change after the stores, so
+    a run stopped part-way finds the same dates again. A second run changes nothing.
+    """
+    day, arrival = F.lit(_as_date(delivered)), F.col("logged_at")
+    withdrawn = (arrival >= day.cast("timestamp_ntz")) & (arrival < F.date_add(day, 1).cast("timestamp_ntz"))
+    active = ActiveAdvertisers(advertiser_ids)
+
+    def withdraw(log: IngestedLog, store: ModelStore, usable: Callable[..., DataFrame], rank: Callable[..., DataFrame]) -> None:
+        rows = log.rows()
+        used = usable(rows.where(withdrawn & F.col("date").isin(store.stored_dates())))
+        touched = [row.date for row in active.keep(used.select("date", "advertiser_id").distinct()).select("date").distinct().collect()]
+        remaining = rows.where(F.col("date").isin(touched) & ~F.coalesce(withdrawn, F.lit(False)))
+        store.replace_dates(touched, rank(remaining, active, k))
+        log.remove(withdrawn)
+
+    run_together(
+        lambda: withdraw(ads_views, top_ctr_store, usable_ad_rows, models.top_ctr),
+        lambda: withdraw(product_views, top_product_store, usable_view_rows, models.top_product),
+    )
+    return stored_rows(top_ctr_store.rows(), top_product_store.rows())
+
+
 def apply_allowlist_change(
     spark: SparkSession,
     logs: LogTables,

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from adrank import schemas
-from adrank.sources.tables import empty, with_columns_of
+from adrank.sources.tables import empty, read_if_present, with_columns_of
 
 LOAD = "load"
 RELOAD = "reload"
@@ -90,12 +90,7 @@ class ModelStore:
 
     def log(self) -> DataFrame | None:
         """The commit log, or None when nothing was ever stored."""
-        try:
-            return self.spark.read.schema(COMMIT_LOG).parquet(self.log_path)
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                return None
-            raise
+        return read_if_present(self.spark, self.log_path, COMMIT_LOG)
 
     def _load_state(self) -> dict[dt.date, str | None]:
         if self._state is None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +41,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType, check: bool =
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet files of a folder, or None if there is no such folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
+
+
 def read_advertiser_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "advertiser_ids"), schemas.ADVERTISER_IDS)
 
