@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.plans import backtest, exports, ingest, models, refresh, reports, revisions, rolling, serving, synthetic
+from adrank.plans import backtest, exports, ingest, learned, models, refresh, reports, revisions, rolling, serving, synthetic
 from adrank.plans.store import ModelStore, incremental_load, seed_store, stored_rows
 from adrank.session import run_folder, run_together
 from adrank.sources.tables import (
@@ -81,6 +81,12 @@ def next_day_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.next_day(read_logs(spark, data_dir))
 
 
+def learned_click_rates(spark: SparkSession, data_dir: str, through: dt.date | str | None = None) -> DataFrame:
+    """Every active product's expected click rate from all days up to ``through`` (yesterday by default)."""
+    through = through or refresh.today() - dt.timedelta(days=1)
+    return learned.click_rates(read_ads_views(spark, data_dir), read_advertiser_ids(spark, data_dir), through)
+
+
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active ad events per date, product and type as logged."""
     return models.event_type_counts(read_ads_views(spark, data_dir), read_advertiser_ids(spark, data_dir))
@@ -429,3 +435,7 @@ def generate_ads_views(spark: SparkSession, data_dir: str, seed: int = 4) -> Dat
     rows = read_ads_views(spark, data_dir).count()
     return synthetic.generate_ads_views(spark, read_advertiser_ids(spark, data_dir), rows, seed)
 
+
+def generate_lifelike_logs(spark: SparkSession, data_dir: str, seed: int = 4, factor: int = 2) -> DataFrame:
+    """Synthetic logs of ``factor`` times the folder's usable rows, with the same skew."""
+    return synthetic.generate_lifelike_logs(spark, read_logs(spark, data_dir), factor, seed)

@@ -20,11 +20,11 @@ from adrank.functions import ctr
 from adrank.session import run_together
 from adrank.operators import (
     ActiveAdvertisers,
-    rank_within,
     top_k_per_group,
     usable_ad_rows,
     usable_view_rows,
 )
+from adrank.operators.ranges import rank_across
 
 # Best-first orders; ties always go to the smaller product id in byte order.
 def ctr_order() -> tuple:
@@ -103,9 +103,12 @@ def product_view_counts(product_views: DataFrame, advertiser_ids: DataFrame | Ac
 def daily_product_view_counts(
     product_views: DataFrame, advertiser_ids: DataFrame | ActiveAdvertisers | None
 ) -> DataFrame:
-    """View counts of every product, ranked within each (date, advertiser)."""
+    """View counts of every product, ranked within each (date, advertiser).
+
+    Lists aren't cut here, so many tasks share the ranking of a large advertiser's day.
+    """
     counts = product_view_counts(product_views, advertiser_ids)
-    ranked = rank_within(counts, schemas.LIST_KEY, count_order(), "position")
+    ranked = rank_across(counts, schemas.LIST_KEY, count_order(), "position")
     return ranked.select(*schemas.PRODUCT_KEY, "count", "position")
 
 

@@ -12,9 +12,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from adrank.session import ensure_checkpoint_dir
+from adrank.operators import ActiveAdvertisers
+from adrank.operators.ranges import latest_before, running_totals
+from adrank.plans import models
+from adrank.sources.tables import LogTables
 
 ID_SPACE = 36**6  # six characters from a-z and 0-9
 # Multiplier of the id bijection; coprime with 36 (odd and not a multiple of 3).
@@ -67,25 +69,10 @@ def generate_catalog(advertisers: DataFrame, seed: int = 4, size: int = 100) ->
 def number_advertisers(advertisers: DataFrame) -> DataFrame:
     """Distinct advertisers numbered 0..n-1 without gathering them in one task.
 
-    Ids are dealt into ranges in order. Each partition numbers its own rows, and
-    a running total of the (few) partition sizes turns those into global
-    numbers: an id's rank, however many partitions there are.
+    An id's number is its rank, however many partitions there are.
     """
     distinct = advertisers.where(F.col("advertiser_id").isNotNull()).select("advertiser_id").distinct()
-    distinct = distinct.repartitionByRange("advertiser_id")
-    local = distinct.withColumn("part", F.spark_partition_id()).withColumn(
-        "local", F.row_number().over(Window.partitionBy("part").orderBy("advertiser_id")) - 1
-    )
-    ensure_checkpoint_dir(advertisers.sparkSession)
-    local = local.checkpoint()
-    sizes = local.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select(
-        "part",
-        (F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
-    ).fillna(0, ["offset"])
-    return local.join(F.broadcast(offsets), "part").select(
-        "advertiser_id", (F.col("offset") + F.col("local")).alias("adv_index")
-    )
+    return running_totals(distinct, ["advertiser_id"], F.lit(1), "adv_index")
 
 
 def _events(
@@ -158,3 +145,40 @@ def generate_ads_views(
         "date",
         "logged_at",
     )
+
+
+def _drawn(events: DataFrame, salt: str, counts: DataFrame, total: Column) -> DataFrame:
+    """Events with the other columns of ``counts``, each drawn by its share of ``count``.
+
+    All counts are laid end to end and every event picks a point of that line. Points
+    are spread evenly, so a value that takes a third of the line is no hot key.
+    """
+    names = [name for name in counts.columns if name != "count"]
+    line = running_totals(counts, names, F.col("count"), "_at")
+    picked = events.withColumn("_at", draw(salt, ",".join(names), F.col("id")) % total)
+    drawn = latest_before(picked, "_at", line.select("_at", F.struct(*names).alias("_drawn")), "_drawn")
+    return drawn.select(*events.columns, "_drawn.*")
+
+
+def generate_lifelike_logs(spark: SparkSession, logs: LogTables, factor: int = 2, seed: int = 4) -> DataFrame:
+    """Both logs at ``factor`` times their usable rows, as skewed as they are.
+
+    Advertiser, product and type of an event are drawn together by how often active
+    advertisers have them in the log, its date independently by the dates' shares. The
+    same seed gives the same rows however the work is split.
+    """
+    active = ActiveAdvertisers(logs.advertiser_ids)
+    made = []
+    for source, counts in (
+        ("ads_views", models.event_type_counts(logs.ads_views, active)),
+        ("product_views", models.product_view_counts(logs.product_views, active)),
+    ):
+        own = [name for name in ("advertiser_id", "product_id", "type") if name in counts.columns]
+        shares = [counts.groupBy(*names).agg(F.sum("count").alias("count")) for names in (own, ["date"])]
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        events = spark.range(0, factor * total)
+        for share in shares:
+            events = _drawn(events, f"{seed}/{source}", share, F.lit(max(total, 1)))
+        made.append(events.withColumn("source", F.lit(source)))
+    both = made[0].unionByName(made[1], allowMissingColumns=True)
+    return both.select("source", "advertiser_id", "product_id", "type", "date")
