@@ -20,6 +20,8 @@ from adrank.plans.store import ModelStore
 from adrank.sources.tables import empty, with_columns_of
 
 COUNTS = {schemas.TOP_CTR: ("click", "impression"), schemas.TOP_PRODUCT: ("count",)}
+# Stored counts that a task ranks at once; each is ranked again at every later delivery to its list.
+ROWS_PER_TASK = 200_000
 REVISIONS = StructType(
     [
         StructField("model", StringType()),
@@ -70,12 +72,19 @@ class DeliveredCounts:
     def _revisions(self, first: object, k: int) -> DataFrame:
         """The changes of all deliveries from ``first`` on."""
         counts = self.store.rows().withColumnRenamed("date", "delivered").withColumnRenamed("event_date", "date")
-        # The deliveries that touched a list, each with the one after it. Of those before the first, the last will do.
-        touches = counts.select(*schemas.LIST_KEY, F.greatest("delivered", F.date_sub(F.lit(first), 1)).alias("at")).distinct()
-        following = F.lead("at").over(Window.partitionBy(*schemas.LIST_KEY).orderBy("at"))
-        touches = touches.withColumn("following", following).where((F.col("at") >= F.lit(first)) | F.col("following").isNotNull())
-        grown = counts.join(touches, list(schemas.LIST_KEY)).where("delivered <= at")
-        totals = grown.groupBy(*schemas.PRODUCT_KEY, "at", "following").agg(*[F.sum(name).alias(name) for name in self.counts])
+        # Of the deliveries before the first, only their last state matters.
+        counts = counts.withColumn("delivered", F.greatest("delivered", F.date_sub(F.lit(first), 1)))
+        # A product's totals hold from one of its deliveries to its next, and count at every delivery that touched its list.
+        touches = counts.groupBy(*schemas.LIST_KEY).agg(F.sort_array(F.collect_set("delivered")).alias("touches"))
+        own = Window.partitionBy(*schemas.PRODUCT_KEY).orderBy("delivered")
+        sums = [F.sum(name).over(own).alias(name) for name in self.counts]
+        tasks = -(-counts.count() // ROWS_PER_TASK) or 1
+        grown = counts.join(touches, list(schemas.LIST_KEY)).repartition(tasks, *schemas.PRODUCT_KEY)
+        grown = grown.select(*schemas.PRODUCT_KEY, "touches", "delivered", F.lead("delivered").over(own).alias("until"), *sums)
+        valid = F.filter("touches", lambda at: (at >= F.col("delivered")) & (F.col("until").isNull() | (at < F.col("until"))))
+        following = F.get("touches", F.array_position("touches", F.col("at")).cast("int")).alias("following")
+        totals = grown.withColumn("at", F.explode(valid)).select(*schemas.PRODUCT_KEY, "at", following, *self.counts)
+        totals = totals.where((F.col("at") >= F.lit(first)) | F.col("following").isNotNull())
         order = models.count_order()
         if self.model == schemas.TOP_CTR:
             totals, order = totals.withColumn("ctr", ctr("click", "impression")), models.ctr_order()

@@ -40,3 +40,18 @@ def test_deliveries_in_parts_give_the_same_changes(spark, data_root, model):
     assert_same_rows(got.astype(expected.dtypes), expected)
     late = whole[whole["delivered"] > parts["delivered"].max()]
     assert_same_rows(changes, late)
+
+
+def test_a_list_is_ranked_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("adrank.plans.revisions.ROWS_PER_TASK", 1)
+    days = {"p": (1, 3), "q": (2, 2), "r": (3,)}
+    rows = [("a", product, "2024-05-01", f"2024-05-0{day} 09:00:00") for product, own in days.items() for day in own]
+    log = spark.createDataFrame(rows, "advertiser_id string, product_id string, date string, logged_at string")
+    log = log.withColumn("logged_at", F.col("logged_at").cast("timestamp_ntz"))
+    counts = DeliveredCounts(spark, run_folder(spark, "revisions"), schemas.TOP_PRODUCT)
+    changes = counts.fold(log, log.select("advertiser_id"), k=2).collect()
+    assert sorted((r.delivered.day, r.product_id, r.change, r["count"]) for r in changes) == [
+        (1, "p", "added", 1),
+        (2, "q", "added", 2),
+        (3, "p", "changed", 2),
+    ]
