@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.operators import ActiveAdvertisers
-from adrank.operators.ranges import latest_before, running_totals
+from adrank.operators.ranges import running_totals
 from adrank.plans import models
 from adrank.sources.tables import LogTables
 
@@ -23,6 +23,8 @@ ID_SPACE = 36**6  # six characters from a-z and 0-9
 ID_STEP = 1_299_709
 # Probability of a click among ad events: impressions to clicks 99 to 1.
 CLICK_SHARE = 0.01
+# Most values to draw from that every task gets whole.
+FEW_VALUES = 100_000
 
 
 def draw(seed: int | str, field: str, *keys: Column) -> Column:
@@ -147,17 +149,23 @@ def generate_ads_views(
     )
 
 
-def _drawn(events: DataFrame, salt: str, counts: DataFrame, total: Column) -> DataFrame:
+def _drawn(events: DataFrame, salt: str, counts: DataFrame) -> DataFrame:
     """Events with the other columns of ``counts``, each drawn by its share of ``count``.
 
-    All counts are laid end to end and every event picks a point of that line. Points
-    are spread evenly, so a value that takes a third of the line is no hot key.
+    All counts are laid end to end and every event picks a point of that line. The line is
+    cut into stretches as long as an average count, so a stretch meets two counts on
+    average, and a value that takes a third of the line is no hot key.
     """
     names = [name for name in counts.columns if name != "count"]
-    line = running_totals(counts, names, F.col("count"), "_at")
-    picked = events.withColumn("_at", draw(salt, ",".join(names), F.col("id")) % total)
-    drawn = latest_before(picked, "_at", line.select("_at", F.struct(*names).alias("_drawn")), "_drawn")
-    return drawn.select(*events.columns, "_drawn.*")
+    line = running_totals(counts, names, F.col("count"), "_at").withColumn("_end", F.expr("_at + count"))
+    values, total = line.agg(F.count(F.lit(1)), F.max("_end")).first()
+    width = max(1, (total or 1) // max(values, 1))
+    stretches = F.expr(f"sequence(_at div {width}, (_end - 1) div {width})")
+    line = line.select(*names, "_at", "_end", F.explode(stretches).alias("_stretch"))
+    line = F.broadcast(line) if values <= FEW_VALUES else line.hint("shuffle_hash")
+    picked = events.withColumn("_point", draw(salt, ",".join(names), F.col("id")) % F.lit(total or 1))
+    picked = picked.withColumn("_stretch", F.expr(f"_point div {width}"))
+    return picked.join(line, "_stretch").where("_at <= _point and _point < _end").select(*events.columns, *names)
 
 
 def generate_lifelike_logs(spark: SparkSession, logs: LogTables, factor: int = 2, seed: int = 4) -> DataFrame:
@@ -173,12 +181,14 @@ def generate_lifelike_logs(spark: SparkSession, logs: LogTables, factor: int = 2
         ("ads_views", models.event_type_counts(logs.ads_views, active)),
         ("product_views", models.product_view_counts(logs.product_views, active)),
     ):
+        counts = counts.persist()
         own = [name for name in ("advertiser_id", "product_id", "type") if name in counts.columns]
-        shares = [counts.groupBy(*names).agg(F.sum("count").alias("count")) for names in (own, ["date"])]
+        shares = [counts.groupBy(*names).agg(F.sum("count").alias("count")) for names in (["date"], own)]
         total = counts.agg(F.sum("count")).first()[0] or 0
         events = spark.range(0, factor * total)
         for share in shares:
-            events = _drawn(events, f"{seed}/{source}", share, F.lit(max(total, 1)))
+            events = _drawn(events, f"{seed}/{source}", share)
+        counts.unpersist()
         made.append(events.withColumn("source", F.lit(source)))
     both = made[0].unionByName(made[1], allowMissingColumns=True)
     return both.select("source", "advertiser_id", "product_id", "type", "date")

@@ -129,3 +129,9 @@ def test_learned_rates_predict_later_days_better_than_one_rate(spark, data_root)
 
     learned_loss, one_loss = later.agg(loss(F.col("click_rate")), loss(F.lit(one))).first()
     assert learned_loss <= 0.985 * one_loss
+
+
+def test_lifelike_events_are_drawn_without_sorting_them(spark, odd):
+    logs = read_logs(spark, odd)
+    plan = generate_lifelike_logs(spark, logs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 2
