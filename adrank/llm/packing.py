@@ -64,6 +64,19 @@ class WordTokenizer:
         self.lower_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode(
             "a", add_special_tokens=False
         ).ids
+        # Lower-case words need only the steps that change or split them.
+        letters, accented = "abcdefghijklmnopqrstuvwxyz" * 2, "aßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        rules, splits = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # An added token of letters may stand inside a word.
+        added = any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.kinds = []
+        if not added and (splits is None or [x for x, _ in splits.pre_tokenize_str(letters)] == [letters]):
+            if rules is None or rules.normalize_str(letters) == letters:
+                self.kinds.append(("^[a-z]+$", Tokenizer(self.tokenizer.model)))
+        if not added and splits is not None and (rules is None or rules.normalize_str(letters + accented) == letters + accented):
+            self.kinds.append(("^[a-zß-öø-ÿ]+$", Tokenizer(self.tokenizer.model)))
+            self.kinds[-1][1].pre_tokenizer = splits
+        self.kinds.append(("", self.tokenizer))
         self._forget()
 
     def _forget(self) -> None:
@@ -73,12 +86,15 @@ class WordTokenizer:
 
     def _learn(self, words: pa.Array) -> None:
         sizes, parts = [], []
-        for at in range(0, len(words), TOGETHER):  # the tokenizer's results take far more memory than the ids
-            some = words.slice(at, TOGETHER).to_pylist()
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            sizes += map(len, ids)
-            parts.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32))
-        self.words = pa.concat_arrays([self.words, words])
+        for pattern, tokenizer in self.kinds:
+            chosen = pc.match_substring_regex(words, pattern)
+            own, words = words.filter(chosen), words.filter(pc.invert(chosen))
+            self.words = pa.concat_arrays([self.words, own])
+            for at in range(0, len(own), TOGETHER):  # the tokenizer's results take far more memory than the ids
+                some = own.slice(at, TOGETHER).to_pylist()
+                ids = [x.ids for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                sizes += map(len, ids)
+                parts.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32))
         self.begins = np.append(self.begins, self.begins[-1] + np.cumsum(sizes))
         self.ids = np.concatenate([self.ids, *parts])
 
@@ -95,8 +111,8 @@ class WordTokenizer:
         known = pc.fill_null(pc.index_in(distinct, value_set=self.words), -1).to_numpy().astype(np.int64)
         new = known < 0
         if new.any():
-            known[new] = len(self.words) + np.arange(new.sum())
             self._learn(distinct.filter(pa.array(new)))
+            known = pc.index_in(distinct, value_set=self.words).to_numpy().astype(np.int64)
         place = known[coded.indices.to_numpy()]
         sizes = (self.begins[1:] - self.begins[:-1])[place]
         ends = np.cumsum(sizes)
