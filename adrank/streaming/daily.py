@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adrank import schemas
 from adrank.functions import ctr, run_instant
 from adrank.operators import ActiveAdvertisers, top_k_per_group, usable_ad_rows, usable_view_rows
+from adrank.operators.rows import event_date
 from adrank.plans import models
 from adrank.plans.store import ModelStore
 from adrank.session import ensure_checkpoint_dir
@@ -133,7 +134,7 @@ class DailyRanking:
         if before is None:
             raise RuntimeError(f"{self.folder} has no record of batch {batch_id - 1}")
         seen, waiting = before
-        batch = batch.persist()
+        batch = batch.withColumn("date", event_date(batch)).persist()  # several steps read it; dates are parsed once
         try:
             rows = self._usable(batch)
             closes = run_instant("date")

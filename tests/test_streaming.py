@@ -123,3 +123,12 @@ def test_filter_active_stream(spark, limit):
     _drain(start_filter_active(_stream(spark, folder), listed, f"{folder}/out", f"{folder}/cp"))
     got = spark.read.parquet(f"{folder}/out").select(*schemas.ADS_VIEWS.fieldNames()).collect()
     assert sorted(map(tuple, got)) == sorted(r for r in FIRST + SECOND if r[0] == "A")
+
+
+def test_daily_ranking_parses_dates_once(spark, monkeypatch):
+    listed = spark.createDataFrame([("A",)], schemas.ADVERTISER_IDS)
+    ranking, kinds = DailyRanking(spark, schemas.TOP_CTR, listed, _folder(spark)), []
+    usable = ranking._usable
+    monkeypatch.setattr(ranking, "_usable", lambda batch: kinds.append(batch.schema["date"].dataType.typeName()) or usable(batch))
+    ranking.process(spark.createDataFrame([_click("p1", "2024-5-1", T(2024, 5, 1, 9))], schemas.ADS_VIEWS), 0)
+    assert kinds == ["date"]
