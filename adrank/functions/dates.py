@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from adrank.schemas import RUN_HOUR
 
-# Shape of valid date text; the parser below then rejects impossible dates.
-DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Shape of valid date text; the cast below, much faster than a parser with a pattern, then rejects impossible dates.
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_event_date(text: Column | str) -> Column:
     """Parse year-month-day text to a date, or null when it is not valid."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def to_date_column(value: dt.date | str | Column | None) -> Column:

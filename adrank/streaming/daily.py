@@ -30,6 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from adrank import schemas
 from adrank.functions import ctr, run_instant
@@ -108,14 +109,24 @@ class DailyRanking:
         ranked = top_k_per_group(summed, schemas.LIST_KEY, order, self.k)
         return ranked.select(*schemas.MODEL_SCHEMAS[self.model].fieldNames())
 
-    def _read(self, name: str, schema: str) -> DataFrame | None:
+    def _read(self, name: str, schema: str, **options: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(schema).options(**options).parquet(self.path(name))
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
                 return None
             raise
 
+    def _read_dates(self, name: str, schema: str | StructType, dates: list[dt.date]) -> DataFrame:
+        """Some dates of a table, without listing the others."""
+        folders = [self.path(f"{name}/date={date}") for date in dates]
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
+
+    def _counted_dates(self, batch_id: int) -> set[dt.date]:
+        """The dates that a batch wrote counts of."""
+        counts = self._read(f"counts/date=*/batch_id={batch_id}", "date date", basePath=self.path("counts"))
+        return set() if counts is None else {r.date for r in counts.distinct().collect()}
+
     def _record(self, batch_id: int) -> tuple[dt.datetime | None, set[dt.date]] | None:
         """The progress and open dates after a batch, or null if it isn't done."""
         record = self._read(f"batches/batch_id={batch_id}", BATCH_RECORD)
@@ -142,11 +153,9 @@ class DailyRanking:
             closed = closes <= F.lit(str(seen)).cast("timestamp_ntz") if seen else F.lit(False)
             self._set_aside(rows.where(late), "late", batch_id)
             self._set_aside(rows.where(~late & closed), "after_close", batch_id)
-            counts = self._partial_counts(rows.where(~late & ~closed)).persist()
-            write_batch(counts, self.path("counts"), batch_id, "date")
-            waiting |= {r.date for r in counts.select("date").distinct().collect()}
+            write_batch(self._partial_counts(rows.where(~late & ~closed)), self.path("counts"), batch_id, "date")
+            waiting |= self._counted_dates(batch_id)
             newest = batch.agg(F.max("logged_at")).first()[0]
-            counts.unpersist()
         finally:
             batch.unpersist()
 
@@ -158,21 +167,15 @@ class DailyRanking:
         write_batch(record.coalesce(1), self.path("batches"), batch_id)
 
     def _emit(self, closing: list[dt.date]) -> None:
+        """Rank the closing dates; a close handler reads what was written, so nothing is ranked twice or cached."""
         measures = "click long, impression long" if self.model == schemas.TOP_CTR else "count long"
-        counts = (
-            self.spark.read.schema(f"date date, advertiser_id string, product_id string, {measures}")
-            .option("basePath", self.path("counts"))
-            .parquet(*[self.path(f"counts/date={date}") for date in closing])
+        counts = self._read_dates("counts", f"date date, advertiser_id string, product_id string, {measures}", closing)
+        self._rank(counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
+            self.path("output")
         )
-        ranked = self._rank(counts).persist()
-        try:
-            ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
-                self.path("output")
-            )
-            if self.on_close is not None:
-                self.on_close(ranked, closing)
-        finally:
-            ranked.unpersist()
+        if self.on_close is not None:
+            schema = schemas.MODEL_SCHEMAS[self.model]
+            self.on_close(self._read_dates("output", schema, closing).select(*schema.fieldNames()), closing)
 
     # Running -----------------------------------------------------------------
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -132,3 +133,18 @@ def test_daily_ranking_parses_dates_once(spark, monkeypatch):
     monkeypatch.setattr(ranking, "_usable", lambda batch: kinds.append(batch.schema["date"].dataType.typeName()) or usable(batch))
     ranking.process(spark.createDataFrame([_click("p1", "2024-5-1", T(2024, 5, 1, 9))], schemas.ADS_VIEWS), 0)
     assert kinds == ["date"]
+
+
+def test_daily_ranking_writes_few_files(spark):
+    folder, shuffles = _folder(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    listed = spark.createDataFrame([("A",)], schemas.ADVERTISER_IDS)
+    rows = [_click(f"p{n}", "2024-05-01", T(2024, 5, 1, 9)) for n in range(200)] + [_click("p1", "2024-05-03", T(2024, 5, 3, 17))]
+    loaded = []
+    ranking = DailyRanking(spark, schemas.TOP_CTR, listed, folder, on_close=lambda ranked, dates: loaded.append((ranked.count(), dates)))
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        ranking.process(spark.createDataFrame(rows, schemas.ADS_VIEWS), 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    assert loaded == [(20, [dt.date(2024, 5, 1)])]
+    assert len(list(Path(folder, "counts", "date=2024-05-01").rglob("*.parquet"))) == 1
